@@ -64,12 +64,15 @@ def long_rows(
     slots: Sequence[int] | None = None,
     typed: bool = True,
     keep_slot: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The long table of a wide frame: one row per line and slot, the station
     codes and counts carried on every row.  Lines are taken as given; apply
-    :func:`keyed_lines` first to drop lines with a null code."""
+    :func:`keyed_lines` first to drop lines with a null code.  ``carry``
+    columns (by name) are kept on every row, after the long columns."""
     slots = tuple(slots or layout.slots)
-    ids = [F.lit(round_no).cast("int").alias("round_no"), *key_columns(wide), *count_columns(wide, typed)]
+    ids = [F.lit(round_no).cast("int").alias("round_no"), *key_columns(wide), *count_columns(wide, typed),
+           *[F.col(c) for c in carry]]
     out = unpivot_groups(
         wide, ids, candidate_blocks(wide, layout, slots, typed),
         ["surname", "given_name", "votes"], slot_name="slot",
@@ -78,37 +81,48 @@ def long_rows(
     if slots != tuple(range(1, len(slots) + 1)):
         out = out.withColumn("slot", F.element_at(F.array(*[F.lit(s) for s in slots]), F.col("slot")))
     cols = [*LONG_COLUMNS, "slot"] if keep_slot else list(LONG_COLUMNS)
-    return out.select(*cols)
+    return out.select(*cols, *carry)
 
 
-def station_lines(wide: DataFrame, layout: WideLayout, round_no: int) -> DataFrame:
-    """Distinct station lines of one round, parsed.
-
-    A station line is a line whose four codes are non-null; identical lines
-    (equal on every column) count once.  The result has ``round_no``, the four
-    codes, the six counts and ``slots``: an array of
-    ``struct<slot, panel, sex, surname, given_name, votes>`` in slot order.  The
-    array gives both rounds one schema, so they union by name."""
-    distinct = keyed_lines(wide).dropDuplicates()
-    slots = [
+def slot_array(wide: DataFrame, layout: WideLayout) -> Column:
+    """Every slot of a wide frame as ``array<struct<slot, panel, sex, surname,
+    given_name, votes>>`` in slot order, votes parsed."""
+    return F.array(*[
         F.struct(
             F.lit(s).alias("slot"),
-            col_at(distinct, layout.position(s, 0)).alias("panel"),
-            col_at(distinct, layout.position(s, 1)).alias("sex"),
-            col_at(distinct, layout.position(s, SURNAME_OFFSET)).alias("surname"),
-            col_at(distinct, layout.position(s, GIVEN_NAME_OFFSET)).alias("given_name"),
-            parse_count(col_at(distinct, layout.position(s, VOTES_OFFSET))).alias("votes"),
+            col_at(wide, layout.position(s, 0)).alias("panel"),
+            col_at(wide, layout.position(s, 1)).alias("sex"),
+            col_at(wide, layout.position(s, SURNAME_OFFSET)).alias("surname"),
+            col_at(wide, layout.position(s, GIVEN_NAME_OFFSET)).alias("given_name"),
+            parse_count(col_at(wide, layout.position(s, VOTES_OFFSET))).alias("votes"),
         )
         for s in layout.slots
-    ]
-    return distinct.select(
+    ])
+
+
+def parsed_lines(wide: DataFrame, layout: WideLayout, round_no: int, carry: Sequence[str] = ()) -> DataFrame:
+    """``round_no``, the four codes, the six counts and the slot array of each
+    line, plus the ``carry`` columns by name.  The wide columns must come
+    first in ``wide``, in file order."""
+    return wide.select(
         F.lit(round_no).cast("int").alias("round_no"),
-        *key_columns(distinct),
-        *count_columns(distinct),
-        F.array(*slots).alias("slots"),
+        *key_columns(wide),
+        *count_columns(wide),
+        slot_array(wide, layout).alias("slots"),
+        *[F.col(c) for c in carry],
     )
 
 
+def station_lines(wide: DataFrame, layout: WideLayout, round_no: int) -> DataFrame:
+    """Distinct station lines of one round, parsed.
+
+    A station line is a line whose four codes are non-null; identical lines
+    (equal on every column) count once.  The result has ``round_no``, the four
+    codes, the six counts and ``slots`` (see :func:`slot_array`).  The array
+    gives both rounds one schema, so they union by name."""
+    return parsed_lines(keyed_lines(wide).dropDuplicates(), layout, round_no)
+
+
 def candidate_rows(lines: DataFrame) -> DataFrame:
     """One row per station line and slot whose surname is non-null: the
     line's codes and counts with ``slot``, ``surname``, ``given_name`` and
