@@ -53,11 +53,8 @@ def decode_record(value: Column, names: Sequence[str]) -> list[Column]:
     payload that is not UTF-8 gives nulls."""
     schema = ", ".join(f"`{n}` string" for n in names)
     parsed = F.from_csv(_as_text(value), schema, RECORD_OPTIONS)
-    out = []
-    for n in names:
-        f = trim_space(parsed.getField(n))
-        out.append(F.when(f != "", f).alias(n))
-    return out
+    # The reader already trims; only an empty field is left to turn into null.
+    return [F.nullif(parsed.getField(n), F.lit("")).alias(n) for n in names]
 
 
 def field_count(value: Column) -> Column:

@@ -65,7 +65,7 @@ def add_literal_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_null_keys_job(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
     """Rows with all four codes; the number dropped lands in ``observation``
     (one is made if none is given) once the result is computed."""
-    return drop_null_keys(wide_table(spark, data_dir, 2), CODES, observation or Observation("null_keys"))
+    return drop_null_keys(wide_table(spark, data_dir, 2), CODES, observation or Observation())
 
 
 def key_concat_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def join_station_votes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the round-1 long table and count its rows in the same pass."""
     long = long_rows(keyed_lines(wide_table(spark, data_dir, 1)), ROUND1, 1)
-    seen = Observation("long_rows")
+    seen = Observation()
     long.observe(seen, F.count(F.lit(1)).alias("long_rows")).write.parquet(fresh_path(spark, "long-r1"))
     return spark.createDataFrame([(int(seen.get["long_rows"]),)], "long_rows bigint")
 
