@@ -40,12 +40,34 @@ def ballot_totals(lines: DataFrame, area: list[str]) -> DataFrame:
     )
 
 
+def candidate_totals_with_expressed(lines: DataFrame, area: list[str]) -> DataFrame:
+    """Votes per round, area and candidate together with the area's total of
+    expressed ballots, from one pass over the lines.
+
+    Every slot row (named or not) is aggregated; each line's ``expressed``
+    rides on its first slot only, so it is counted once per line.  Summing
+    those parts over the area's candidates gives the area total; a window on
+    the aggregated rows adds it, and unnamed slots are dropped after."""
+    base = [c for c in lines.columns if c != "slots"]
+    rows = lines.select(*base, F.inline("slots"))
+    agg = rows.groupBy("round_no", *area, *CANDIDATE).agg(
+        F.coalesce(F.sum("votes"), F.lit(0)).alias("votes"),
+        F.sum(F.when(F.col("slot") == 1, F.col("expressed"))).alias("_expressed_part"),
+    )
+    in_area = Window.partitionBy("round_no", *area)
+    return (
+        agg.withColumn("expressed", F.sum("_expressed_part").over(in_area))
+        .filter(F.col("surname").isNotNull())
+        .drop("_expressed_part")
+    )
+
+
 def votes_by_area(lines: DataFrame, level: str = "department") -> DataFrame:
-    """Each candidate's votes and share of expressed ballots per round and area."""
+    """Each candidate's votes and share of expressed ballots per round and
+    area, from a single aggregation over the lines."""
     area = AREA_LEVELS[level]
-    totals = candidate_totals(lines, area)
-    ballots = ballot_totals(lines, area).select("round_no", *area, "expressed")
-    return totals.join(ballots, ["round_no", *area]).select(
+    totals = candidate_totals_with_expressed(lines, area)
+    return totals.select(
         "round_no", *area, *CANDIDATE, "votes", "expressed",
         basis_points(F.col("votes"), F.col("expressed")).alias("share_bp"),
     )
@@ -192,6 +214,7 @@ def _top_two(totals: DataFrame, area: list[str]) -> DataFrame:
         F.max(F.when(F.col("_pos") == 1, F.col("votes"))).alias("leader_votes"),
         F.max(F.when(F.col("_pos") == 2, F.col("votes"))).alias("second_votes"),
         F.count(F.lit(1)).alias("_candidates"),
+        F.max("expressed").alias("expressed"),
     )
 
 
@@ -199,10 +222,9 @@ def victory_margin(lines: DataFrame, level: str = "department") -> DataFrame:
     """Per round and area: the leader, the runner-up's votes and the margin in
     votes and in basis points of expressed ballots."""
     area = AREA_LEVELS[level]
-    top = _top_two(candidate_totals(lines, area), area)
-    ballots = ballot_totals(lines, area).select("round_no", *area, "expressed")
+    top = _top_two(candidate_totals_with_expressed(lines, area), area)
     margin = F.col("leader_votes") - F.col("second_votes")
-    return top.join(ballots, ["round_no", *area]).select(
+    return top.select(
         "round_no", *area, "leader_surname", "leader_given_name", "leader_votes", "second_votes",
         margin.alias("margin"), basis_points(margin, F.col("expressed")).alias("margin_bp"),
     )
@@ -212,11 +234,10 @@ def close_contests(lines: DataFrame, level: str = "commune", threshold_bp: int =
     """Areas where the two leading candidates finished within ``threshold_bp``
     basis points of expressed ballots of each other."""
     area = AREA_LEVELS[level]
-    top = _top_two(candidate_totals(lines, area), area)
-    ballots = ballot_totals(lines, area).select("round_no", *area, "expressed")
+    top = _top_two(candidate_totals_with_expressed(lines, area), area)
     margin_bp = basis_points(F.col("leader_votes") - F.col("second_votes"), F.col("expressed"))
     return (
-        top.join(ballots, ["round_no", *area])
+        top
         .select("round_no", *area, "leader_votes", "second_votes", "expressed", margin_bp.alias("margin_bp"),
                 "_candidates")
         .filter((F.col("_candidates") >= 2) & (F.col("expressed") > 0) & (F.col("margin_bp") <= threshold_bp))
