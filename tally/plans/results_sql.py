@@ -91,3 +91,97 @@ FROM (SELECT *, UNNEST([{_slots(2)}]) AS s FROM wide_r2
       WHERE dept_code IS NOT NULL AND circ_code IS NOT NULL
         AND commune_code IS NOT NULL AND station_code IS NOT NULL)
 """
+
+VOTES_ALL_LEVELS_SQL = STATION_LINES_CTE + """
+SELECT round_no,
+       CASE WHEN GROUPING(department) = 1 THEN 'national'
+            WHEN GROUPING(station) = 0 THEN 'station'
+            WHEN GROUPING(constituency) = 0 THEN 'constituency'
+            WHEN GROUPING(commune) = 0 THEN 'commune'
+            ELSE 'department' END AS level,
+       department, constituency, commune, station, surname, given_name,
+       CAST(COALESCE(SUM(votes), 0) AS BIGINT) AS votes
+FROM cands
+GROUP BY GROUPING SETS (
+  (round_no, surname, given_name),
+  (round_no, department, surname, given_name),
+  (round_no, department, constituency, surname, given_name),
+  (round_no, department, commune, surname, given_name),
+  (round_no, department, constituency, commune, station, surname, given_name))
+"""
+
+TURNOUT_CHANGE_BY_DEPARTMENT_SQL = STATION_LINES_CTE + """
+, t AS (SELECT round_no, department, SUM(voters) AS v, SUM(registered) AS r FROM lines GROUP BY ALL),
+  b AS (SELECT round_no, department,
+               CASE WHEN r <> 0 THEN CAST((20000 * v + r) // (2 * r) AS BIGINT) END AS bp FROM t),
+  r1 AS (SELECT department, bp FROM b WHERE round_no = 1),
+  r2 AS (SELECT department, bp FROM b WHERE round_no = 2)
+SELECT COALESCE(r1.department, r2.department) AS department, r1.bp AS turnout_r1_bp, r2.bp AS turnout_r2_bp,
+       r2.bp - r1.bp AS change_bp
+FROM r1 FULL OUTER JOIN r2 ON r1.department = r2.department
+"""
+
+REGISTRATION_DRIFT_SQL = STATION_LINES_CTE + """
+, reg AS (SELECT round_no, department, constituency, commune, station, MIN(registered) AS registered
+          FROM lines GROUP BY ALL),
+  r1 AS (SELECT * FROM reg WHERE round_no = 1),
+  r2 AS (SELECT * FROM reg WHERE round_no = 2)
+SELECT COALESCE(r1.department, r2.department) AS department,
+       COALESCE(r1.constituency, r2.constituency) AS constituency,
+       COALESCE(r1.commune, r2.commune) AS commune,
+       COALESCE(r1.station, r2.station) AS station,
+       r1.registered AS registered_r1, r2.registered AS registered_r2
+FROM r1 FULL OUTER JOIN r2
+  ON r1.department = r2.department AND r1.constituency = r2.constituency
+ AND r1.commune = r2.commune AND r1.station = r2.station
+WHERE r1.registered IS DISTINCT FROM r2.registered
+"""
+
+SPLIT_COMMUNES_SQL = STATION_LINES_CTE + """
+SELECT department, commune, COUNT(DISTINCT constituency) AS constituencies, COUNT(DISTINCT station) AS stations
+FROM lines WHERE round_no = 1
+GROUP BY ALL HAVING COUNT(DISTINCT constituency) >= 2
+"""
+
+SHARE_HISTOGRAM_SQL = STATION_LINES_CTE + """
+SELECT surname, given_name, CAST(LEAST((20 * votes) // expressed, 19) AS INTEGER) AS bucket, COUNT(*) AS stations
+FROM cands WHERE round_no = 1 AND expressed > 0 AND votes IS NOT NULL
+GROUP BY ALL
+"""
+
+ABSTENTION_RANKING_SQL = STATION_LINES_CTE + """
+, t AS (SELECT round_no, department, CAST(SUM(abstentions) AS BIGINT) AS abstentions,
+               CAST(SUM(registered) AS BIGINT) AS registered FROM lines GROUP BY ALL)
+SELECT round_no, department, abstentions, registered,
+       CASE WHEN registered <> 0 THEN (20000 * abstentions + registered) // (2 * registered) END AS abstention_bp,
+       CAST(RANK() OVER (PARTITION BY round_no ORDER BY
+            CASE WHEN registered <> 0 THEN abstentions::DOUBLE / registered END DESC NULLS LAST) AS BIGINT) AS rank
+FROM t
+"""
+
+INVALID_BALLOT_HOTSPOTS_SQL = STATION_LINES_CTE + """
+, t AS (SELECT round_no, department, commune, CAST(SUM(blank) AS BIGINT) AS blank,
+               CAST(SUM(spoiled) AS BIGINT) AS spoiled, CAST(SUM(voters) AS BIGINT) AS voters
+        FROM lines GROUP BY ALL),
+  k AS (SELECT *, COALESCE(blank, 0) + COALESCE(spoiled, 0) AS invalid FROM t WHERE voters <> 0),
+  r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY round_no ORDER BY invalid::DOUBLE / voters DESC,
+                                     department, commune) AS position FROM k)
+SELECT round_no, CAST(position AS BIGINT) AS position, department, commune, blank, spoiled, voters,
+       (20000 * invalid + voters) // (2 * voters) AS invalid_bp
+FROM r WHERE position <= 10
+"""
+
+STATION_COUNT_CONTRADICTIONS_SQL = STATION_LINES_CTE + """
+, checked AS (
+  SELECT round_no, department AS dept_code, constituency AS circ_code, commune AS commune_code,
+         station AS station_code, registered, abstentions, voters, blank, spoiled, expressed,
+         CAST(COALESCE(list_sum([s.votes FOR s IN slots IF s.surname IS NOT NULL AND s.votes IS NOT NULL]), 0) AS BIGINT)
+           AS votes_total,
+         COALESCE(voters = blank + spoiled + expressed, FALSE) AS ballots_ok,
+         COALESCE(registered = voters + abstentions, FALSE) AS registered_ok,
+         COALESCE(len([s FOR s IN slots IF s.surname IS NOT NULL AND s.votes IS NULL]) = 0
+                  AND COALESCE(list_sum([s.votes FOR s IN slots IF s.surname IS NOT NULL]), 0) = expressed, FALSE)
+           AS votes_ok
+  FROM lines)
+SELECT * FROM checked WHERE NOT (ballots_ok AND registered_ok AND votes_ok)
+"""

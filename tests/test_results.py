@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tally.plans import results, results_sql
+from tally.plans.quality import validate_station_counts
 from tally.plans.election import election_lines
 
 
@@ -29,6 +30,14 @@ def lines(spark, odd_dir):
         (lambda l: results.participation_rates(l, "department"), results_sql.PARTICIPATION_BY_DEPARTMENT_SQL),
         (lambda l: results.rank_candidates(l, "department"), results_sql.CANDIDATE_RANK_BY_DEPARTMENT_SQL),
         (results.national_totals, results_sql.NATIONAL_TOTALS_SQL),
+        (results.votes_all_levels, results_sql.VOTES_ALL_LEVELS_SQL),
+        (results.turnout_change, results_sql.TURNOUT_CHANGE_BY_DEPARTMENT_SQL),
+        (results.registration_drift, results_sql.REGISTRATION_DRIFT_SQL),
+        (lambda l: results.split_communes(l.filter("round_no = 1")), results_sql.SPLIT_COMMUNES_SQL),
+        (lambda l: results.share_distribution(l.filter("round_no = 1")), results_sql.SHARE_HISTOGRAM_SQL),
+        (results.abstention_ranking, results_sql.ABSTENTION_RANKING_SQL),
+        (results.invalid_ballot_hotspots, results_sql.INVALID_BALLOT_HOTSPOTS_SQL),
+        (validate_station_counts, results_sql.STATION_COUNT_CONTRADICTIONS_SQL),
     ],
 )
 def test_analyses_match_sql(lines, odd_dir, job, sql):
