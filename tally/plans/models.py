@@ -51,20 +51,21 @@ def paired_stations(lines: DataFrame) -> DataFrame:
 
 
 def slot_names(lines: DataFrame, round_no: int) -> dict[int, str]:
-    """The name most lines give each slot of a round (a tiny aggregate)."""
-    rows = (
+    """The name most lines give each slot of a round.  Counting and picking
+    happen in Spark; one row per slot reaches the driver."""
+    counted = (
         lines.filter(F.col("round_no") == round_no)
         .select(F.inline("slots"))
         .filter(F.col("surname").isNotNull())
         .groupBy("slot", "surname", "given_name").count()
-        .collect()
     )
-    best: dict[int, tuple[int, str]] = {}
-    for r in rows:
-        name = f"{r['surname']} {r['given_name'] or ''}".strip()
-        if r["slot"] not in best or r["count"] > best[r["slot"]][0]:
-            best[r["slot"]] = (r["count"], name)
-    return {s: n for s, (_, n) in best.items()}
+    best = counted.groupBy("slot").agg(
+        F.max_by(F.struct("surname", "given_name"), F.struct("count", "surname", "given_name")).alias("name")
+    )
+    return {
+        r["slot"]: f"{r['name']['surname']} {r['name']['given_name'] or ''}".strip()
+        for r in best.collect()
+    }
 
 
 def vote_transfer_estimate(lines: DataFrame) -> DataFrame:

@@ -121,7 +121,7 @@ def late_records(records: DataFrame, deliveries: DataFrame) -> DataFrame:
     polls = deliveries.select("delivery_id", "poll_no")
     tagged = records.select("topic", "partition", "offset", "timestamp",
                             delivery_id(F.col("headers")).alias("delivery_id")).join(
-        F.broadcast(polls), "delivery_id", "inner")
+        polls, "delivery_id", "inner")
     starts = tagged.groupBy("topic", "poll_no").agg(F.min("timestamp").alias("_start"))
     later = starts.select("topic", F.col("poll_no").alias("_later"), "_start")
     nxt = starts.select("topic", "poll_no").join(later, "topic").filter(F.col("_later") > F.col("poll_no")).groupBy(

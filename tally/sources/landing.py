@@ -15,10 +15,11 @@ from tally.sources.delimited import DELIVERED_DIALECT, read_delimited, text_sche
 def tag_source(df: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Add ``source_file`` (bare file name) and ``round_no`` (the delivery's
     round for that file name) in front of the columns of a file-read frame.
-    The delivery log has one row per fetch attempt, so joining it is cheap."""
+    The delivery log has one row per fetch attempt, so the join is small;
+    Spark's size check broadcasts it when it is."""
     names = deliveries.select(F.col("file_name").alias("source_file"), "round_no").dropDuplicates(["source_file"])
     tagged = df.select(F.col("_metadata.file_name").alias("source_file"), "*")
-    return tagged.join(F.broadcast(names), "source_file", "left").select(
+    return tagged.join(names, "source_file", "left").select(
         "round_no", "source_file", *[quote(c) for c in df.columns]
     )
 

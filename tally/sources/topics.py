@@ -110,12 +110,13 @@ RECORD_CARRY = ["topic", "partition", "offset", "timestamp", "delivery_id"]
 def record_lines(messages: DataFrame, deliveries: DataFrame | None = None, rounds=(1, 2)) -> DataFrame:
     """Station records of both topics parsed like station lines, keeping
     where each came from; with ``deliveries`` also the record's ``poll_no``.
-    The delivery log holds one row per fetch attempt, so it is broadcast."""
+    The delivery log holds one row per fetch attempt; Spark's size check
+    broadcasts it when it is small."""
     frames = [parsed_lines(decoded_records(messages, r), LAYOUTS[r], r, RECORD_CARRY) for r in rounds]
     lines = frames[0]
     for f in frames[1:]:
         lines = lines.unionByName(f)
     if deliveries is not None:
         polls = deliveries.select("delivery_id", "poll_no")
-        lines = lines.join(F.broadcast(polls), "delivery_id", "left")
+        lines = lines.join(polls, "delivery_id", "left")
     return lines
