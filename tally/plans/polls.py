@@ -252,11 +252,14 @@ def delivery_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_long_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store poll 1's round-1 long rows, then merge the final file's rows in."""
+    """Store the round-1 long rows published by the provisional poll (poll 1),
+    then merge the final file's rows into that table."""
     table = fresh_path(spark, "long-table")
-    provisional = decoded_records(_records(spark, data_dir), 1).filter(F.col("delivery_id") == 2)
+    provisional_ids = _deliveries(spark, data_dir).filter(
+        (F.col("round_no") == 1) & (F.col("poll_no") == 1)
+    ).select("delivery_id")
+    provisional = decoded_records(_records(spark, data_dir), 1).join(provisional_ids, "delivery_id", "left_semi")
     target = long_rows_with_slot(provisional.select(*ROUND1.column_names()), 1)
     write_version(target, table)
     merge_long(spark, table, long_rows_with_slot(wide_table(spark, data_dir, 1), 1))
     return read_current(spark, table)
-
