@@ -185,3 +185,21 @@ STATION_COUNT_CONTRADICTIONS_SQL = STATION_LINES_CTE + """
   FROM lines)
 SELECT * FROM checked WHERE NOT (ballots_ok AND registered_ok AND votes_ok)
 """
+
+VOTES_BY_REGION_SQL = STATION_LINES_CTE + """
+, d AS (SELECT l.round_no, r.region_code, l.department, SUM(l.expressed) AS expressed
+        FROM lines l LEFT JOIN departments r ON r.dept_code = l.department GROUP BY ALL),
+  e AS (SELECT round_no, region_code, CAST(SUM(expressed) AS BIGINT) AS expressed FROM d GROUP BY ALL),
+  v AS (SELECT c.round_no, r.region_code, c.surname, c.given_name, CAST(COALESCE(SUM(c.votes), 0) AS BIGINT) AS votes
+        FROM cands c LEFT JOIN departments r ON r.dept_code = c.department GROUP BY ALL)
+SELECT v.round_no, v.region_code, surname, given_name, votes, expressed,
+       CASE WHEN expressed <> 0 THEN (20000 * votes + expressed) // (2 * expressed) END AS share_bp
+FROM v JOIN e ON v.round_no = e.round_no AND v.region_code IS NOT DISTINCT FROM e.region_code
+"""
+
+CONSTITUENCY_COUNTS_SQL = STATION_LINES_CTE + """
+, s AS (SELECT round_no, department, COUNT(DISTINCT constituency) AS seen FROM lines GROUP BY ALL)
+SELECT round_no, department, seen, CAST(r.constituencies AS BIGINT) AS on_record,
+       seen IS DISTINCT FROM CAST(r.constituencies AS BIGINT) AS differs
+FROM s LEFT JOIN departments r ON r.dept_code = s.department
+"""

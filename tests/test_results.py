@@ -9,7 +9,7 @@ from tally.plans.election import election_lines
 
 def duck(data_dir, sql):
     con = duckdb.connect()
-    for t in ("wide_r1", "wide_r2"):
+    for t in ("wide_r1", "wide_r2", "departments"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con.execute(sql).fetchall()
 
@@ -149,3 +149,26 @@ def test_approximate_counts_are_close(spark, odd_dir):
                  F.countDistinct("constituency", "commune", "station").alias("n")).collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_region_rollups_match_sql(spark, lines, odd_dir):
+    from tally.plans import regions
+    from tally.sources.tables import load_table
+
+    deps = load_table(spark, odd_dir, "departments")
+    got = regions.votes_by_region(lines, deps).collect()
+    assert norm(got) == norm(duck(odd_dir, results_sql.VOTES_BY_REGION_SQL))
+    got = regions.constituency_counts(lines, deps).collect()
+    assert norm(got) == norm(duck(odd_dir, results_sql.CONSTITUENCY_COUNTS_SQL))
+
+
+def test_label_mismatches_find_padded_labels(spark, odd_dir):
+    from tally.plans import regions
+    from tally.plans.election import wide_table
+    from tally.sources.tables import load_table
+
+    deps = load_table(spark, odd_dir, "departments")
+    got = regions.department_label_mismatches(wide_table(spark, odd_dir, 1), deps, 1).collect()
+    ref = {r.dept_code: r.dept_label for r in deps.collect()}
+    assert got and all(r.delivered_label != ref.get(r.dept_code) for r in got)
+    assert any(r.delivered_label is not None and r.delivered_label.rstrip() == ref.get(r.dept_code) for r in got)
