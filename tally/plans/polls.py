@@ -56,14 +56,15 @@ def poll_corrections(records: DataFrame, deliveries: DataFrame, first: int = 1,
     """Stations present in both polls whose chosen records differ in any count
     or any slot's votes (null equals only null)."""
     lines = keyed(record_lines(records, deliveries)).filter(F.col("poll_no").isin(first, final))
+    slot_votes = F.transform("slots", lambda s: s["votes"]).alias("slot_votes")
     chosen = lines.groupBy("round_no", "poll_no", *KEY_NAMES).agg(
-        F.max_by(F.struct(*COUNT_NAMES, "slots"), F.struct("timestamp", "partition", "offset")).alias("r")
+        F.max_by(F.struct(*COUNT_NAMES, slot_votes), F.struct("timestamp", "partition", "offset")).alias("r")
     )
     a = chosen.filter(F.col("poll_no") == first).select("round_no", *KEY_NAMES, F.col("r").alias("a"))
     b = chosen.filter(F.col("poll_no") == final).select("round_no", *KEY_NAMES, F.col("r").alias("b"))
     both = a.join(b, ["round_no", *KEY_NAMES])
     changed = F.size(F.filter(
-        F.zip_with(F.col("a.slots"), F.col("b.slots"), lambda x, y: ~x["votes"].eqNullSafe(y["votes"])),
+        F.zip_with(F.col("a.slot_votes"), F.col("b.slot_votes"), lambda x, y: ~x.eqNullSafe(y)),
         lambda d: d,
     ))
     count_diff = F.lit(False)
