@@ -192,17 +192,20 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def records_decode_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round-2 topic records decoded into the 35 wide columns, with partition and offset."""
     dec = decoded_records(_records(spark, data_dir), 2)
     return dec.select("partition", "offset", *LAYOUTS[2].column_names())
 
 
 def records_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round-2 wide rows as CSV text records, after one header record."""
     wide = wide_table(spark, data_dir, 2)
     header = spark.createDataFrame([(",".join(wide.columns),)], "value string")
     return header.unionByName(wide.select(encode_record([F.col(c) for c in wide.columns]).alias("value")))
 
 
 def topic_read_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything the round-1 topic holds, as a bounded table."""
     return read_topic(spark, ROUND_TOPICS[1], source_format="parquet", path=f"{data_dir}/topic_records.parquet")
 
 
@@ -233,22 +236,27 @@ def latest_station_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poll_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations whose counts changed between the provisional and the final poll."""
     return poll_corrections(_records(spark, data_dir), _deliveries(spark, data_dir))
 
 
 def poll_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each department's final stations each poll had reported."""
     return poll_coverage(_records(spark, data_dir), _deliveries(spark, data_dir))
 
 
 def republished_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records published more than once for the same delivery."""
     return republished_records(_records(spark, data_dir))
 
 
 def late_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of an older poll published after the next poll began."""
     return late_records(_records(spark, data_dir), _deliveries(spark, data_dir))
 
 
 def delivery_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per fetch attempt with what reached the topic from it."""
     return delivery_audit(_deliveries(spark, data_dir), _records(spark, data_dir))
 
 

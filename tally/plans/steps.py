@@ -31,6 +31,7 @@ CODES = ["dept_code", "circ_code", "commune_code", "station_code"]
 
 
 def rename_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round-2 wide table with the four code columns given long-table names."""
     mapping = {
         "dept_code": "department", "circ_code": "constituency", "commune_code": "commune",
         "station_code": "station", "no_such_column": "ignored",
@@ -39,26 +40,32 @@ def rename_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_by_regex_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round-2 wide table without the percentage columns, chosen by a regular expression."""
     return drop_by_regex(wide_table(spark, data_dir, 2), ".*pct_.*")
 
 
 def drop_by_substring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round-2 wide table without percentage and label columns, chosen by substring."""
     return drop_by_substring(wide_table(spark, data_dir, 2), ["pct", "label"])
 
 
 def drop_by_position_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round-1 wide table without each block's panel, sex and percentage fields, chosen by position."""
     return drop_by_position(wide_table(spark, data_dir, 1), start=21, stride=7, groups=12, offsets=[0, 1, 5, 6])
 
 
 def drop_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round-2 wide table without its label columns; an absent name is ignored."""
     return drop_columns(wide_table(spark, data_dir, 2), ["dept_label", "circ_label", "commune_label", "no_such_column"])
 
 
 def select_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station code, department code, registered and expressed of every round-1 line."""
     return select_columns(wide_table(spark, data_dir, 1), ["station_code", "dept_code", "registered", "expressed"])
 
 
 def add_literal_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round-2 wide table with the round number added to every row."""
     return add_literal(wide_table(spark, data_dir, 2), "round_no", 2, "int")
 
 
@@ -69,11 +76,13 @@ def drop_null_keys_job(spark: SparkSession, data_dir: str, observation: Observat
 
 
 def key_concat_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four codes of every round-1 line and their packed ``/`` key."""
     wide = wide_table(spark, data_dir, 1)
     return wide.select(*CODES, key_concat(*[F.col(c) for c in CODES]).alias("station_key"))
 
 
 def key_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packed round-1 station keys split back into their four codes."""
     keys = key_concat_job(spark, data_dir).select("station_key")
     parts = key_split(F.col("station_key"))
     return keys.select("station_key", *[p.alias(n) for p, n in zip(parts, KEY_NAMES)])
@@ -97,14 +106,17 @@ def count_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The round-2 long table in code and surname order."""
     return sort_long(long_rows(keyed_lines(wide_table(spark, data_dir, 2)), ROUND2, 2))
 
 
 def preview_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 rows of the round-1 long table in code and surname order."""
     return preview(long_rows(keyed_lines(wide_table(spark, data_dir, 1)), ROUND1, 1), 20)
 
 
 def union_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve per-slot frames of round 1 stacked by position."""
     wide = wide_table(spark, data_dir, 1)
     frames = [
         wide.select(*CODES, *[F.col(f"g{s:02d}_{f}").alias(f"g01_{f}") for f in ("surname", "given_name", "votes")])
@@ -115,6 +127,7 @@ def union_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unpivot_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round-1 wide lines as one row per line and slot, all values as delivered text."""
     wide = wide_table(spark, data_dir, 1)
     ids = [*CODES, "registered", "abstentions", "voters", "blank", "spoiled", "expressed"]
     blocks = [[F.col(f"g{s:02d}_{f}") for f in ("surname", "given_name", "votes")] for s in ROUND1.slots]
