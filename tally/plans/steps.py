@@ -22,8 +22,9 @@ from tally.operators.columns import (
     select_columns,
 )
 from tally.operators.lines import count_columns, key_columns, keyed_lines, long_rows
-from tally.operators.reshape import join_station_votes, preview, sort_long, union_all, unpivot_groups
+from tally.operators.reshape import join_station_votes, preview, union_all, unpivot_groups
 from tally.plans.election import wide_table
+from tally.plans.tidy import sorted_long_rows
 from tally.sources.delimited import write_csv
 from tally.session import fresh_path
 
@@ -107,7 +108,7 @@ def count_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The round-2 long table in code and surname order."""
-    return sort_long(long_rows(keyed_lines(wide_table(spark, data_dir, 2)), ROUND2, 2))
+    return sorted_long_rows(keyed_lines(wide_table(spark, data_dir, 2)), ROUND2, 2)
 
 
 def preview_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,15 +15,29 @@ from pyspark.sql import functions as F
 from tally.functions.keys import key_concat, key_split
 from tally.layout import KEY_NAMES, KEY_POSITIONS, LAYOUTS, LONG_COLUMNS, ROUND1, WideLayout, col_at
 from tally.operators.lines import candidate_blocks, count_columns, keyed_lines, long_rows
-from tally.operators.reshape import sort_long, unpivot_groups
+from tally.operators.reshape import unpivot_groups
 from tally.sources.delimited import DELIVERED_DIALECT, read_delimited, read_wide_file, text_schema, write_csv
 
 
+def sorted_long_rows(lines: DataFrame, layout: WideLayout, round_no: int) -> DataFrame:
+    """Long rows of keyed wide lines in global order of the four codes, then
+    surname (nulls first).
+
+    The lines are range-partitioned on their codes before the unpivot, so
+    the sampling pass and the shuffle handle one row per line instead of one
+    per slot; every row of a station then sits in one partition and a sort
+    within partitions completes the global order."""
+    codes = [col_at(lines, p).asc() for p in KEY_POSITIONS]
+    ranged = lines.repartitionByRange(*codes)
+    long = long_rows(ranged, layout, round_no)
+    return long.sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in (*KEY_NAMES, "surname")])
+
+
 def tidy(wide: DataFrame, layout: WideLayout, round_no: int, *, sort: bool = True) -> DataFrame:
     """Long table of a wide frame: lines with a null code are dropped, then one
     row per line and slot with typed counts; sorted by codes then surname."""
-    long = long_rows(keyed_lines(wide), layout, round_no)
-    return sort_long(long) if sort else long
+    lines = keyed_lines(wide)
+    return sorted_long_rows(lines, layout, round_no) if sort else long_rows(lines, layout, round_no)
 
 
 def tidy_file(
