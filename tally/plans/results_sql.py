@@ -81,17 +81,23 @@ SELECT v.round_no, surname, given_name, votes,
 FROM v JOIN e USING (round_no)
 """
 
-# Round-2 long table: one row per keyed line and slot (lines not deduplicated).
-TIDY_ROUND2_SQL = f"""
-SELECT 2 AS round_no, dept_code AS department, circ_code AS constituency, commune_code AS commune,
+def _long_table(table: str, round_no: int, groups: int) -> str:
+    return f"""
+SELECT {round_no} AS round_no, dept_code AS department, circ_code AS constituency, commune_code AS commune,
        station_code AS station, {_num('registered')} AS registered, {_num('abstentions')} AS abstentions,
        {_num('voters')} AS voters, {_num('blank')} AS blank, {_num('spoiled')} AS spoiled,
        {_num('expressed')} AS expressed, s.surname AS surname, s.given_name AS given_name, s.votes AS votes
-FROM (SELECT *, UNNEST([{_slots(2)}]) AS s FROM wide_r2
+FROM (SELECT *, UNNEST([{_slots(groups)}]) AS s FROM {table}
       WHERE dept_code IS NOT NULL AND circ_code IS NOT NULL
         AND commune_code IS NOT NULL AND station_code IS NOT NULL)
 """
 
+
+# Long tables: one row per keyed line and slot (lines not deduplicated).
+TIDY_ROUND1_SQL = _long_table("wide_r1", 1, 12)
+TIDY_ALL_ROUNDS_SQL = _long_table("wide_r1", 1, 12) + " UNION ALL " + _long_table("wide_r2", 2, 2)
+TIDY_ROUND2_SQL = _long_table("wide_r2", 2, 2)
+
 VOTES_ALL_LEVELS_SQL = STATION_LINES_CTE + """
 SELECT round_no,
        CASE WHEN GROUPING(department) = 1 THEN 'national'
