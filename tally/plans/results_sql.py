@@ -1,6 +1,8 @@
 """DuckDB SQL stating what some analyses return, over the landed tables
 registered as views ``wide_r1`` and ``wide_r2``.  Used to test the Spark jobs."""
 
+from tally.layout import ROUND1
+
 # Parsed count: the trimmed text when it is only decimal digits, else null.
 def _num(c: str) -> str:
     return (f"CASE WHEN regexp_matches(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '^[0-9]+$') "
@@ -209,3 +211,31 @@ SELECT round_no, department, seen, CAST(r.constituencies AS BIGINT) AS on_record
        seen IS DISTINCT FROM CAST(r.constituencies AS BIGINT) AS differs
 FROM s LEFT JOIN departments r ON r.dept_code = s.department
 """
+
+
+def _literal_rows() -> str:
+    """wide_r1 with its 28-name header line read as one more data row."""
+    names = ROUND1.column_names()
+    header = ", ".join(
+        (f"'{n}'" if i < ROUND1.header_width else "NULL") + f" AS {n}" for i, n in enumerate(names)
+    )
+    return f"SELECT {header} UNION ALL SELECT * FROM wide_r1"
+
+
+# The original round-1 transform's rows: header read as data, slots 1-11,
+# counts joined back on the packed key (m*m rows per slot), no parsing.
+TIDY_ROUND1_LITERAL_SQL = f"""
+WITH w AS ({_literal_rows()}),
+k AS (SELECT *, dept_code || '/' || circ_code || '/' || commune_code || '/' || station_code AS station_key FROM w),
+facts AS (SELECT station_key, registered, abstentions, voters, blank, spoiled, expressed FROM k),
+votes AS (
+  SELECT station_key, s.surname AS surname, s.given_name AS given_name, s.votes AS votes
+  FROM (SELECT station_key, UNNEST([{", ".join(
+      f"{{'surname': g{s:02d}_surname, 'given_name': g{s:02d}_given_name, 'votes': g{s:02d}_votes}}"
+      for s in range(1, 12))}]) AS s FROM k))
+SELECT 1 AS round_no,
+       string_split(f.station_key, '/')[1] AS department, string_split(f.station_key, '/')[2] AS constituency,
+       string_split(f.station_key, '/')[3] AS commune, string_split(f.station_key, '/')[4] AS station,
+       registered, abstentions, voters, blank, spoiled, expressed, surname, given_name, votes
+FROM facts f JOIN votes v ON f.station_key = v.station_key
+"""
