@@ -239,3 +239,79 @@ SELECT 1 AS round_no,
        registered, abstentions, voters, blank, spoiled, expressed, surname, given_name, votes
 FROM facts f JOIN votes v ON f.station_key = v.station_key
 """
+
+_DEPT_VOTES = """
+, v AS (SELECT round_no, department, surname, given_name, CAST(COALESCE(SUM(votes), 0) AS BIGINT) AS votes
+        FROM cands GROUP BY ALL),
+  e AS (SELECT round_no, department, CAST(SUM(expressed) AS BIGINT) AS expressed FROM lines GROUP BY ALL),
+  ve AS (SELECT v.*, e.expressed FROM v JOIN e USING (round_no, department))"""
+
+STRONGHOLDS_SQL = STATION_LINES_CTE + _DEPT_VOTES + """
+, r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY round_no, surname, given_name ORDER BY
+          CASE WHEN expressed <> 0 THEN votes::DOUBLE / expressed END DESC NULLS LAST, department) AS position
+        FROM ve)
+SELECT round_no, surname, given_name, CAST(position AS BIGINT) AS position, department, votes, expressed,
+       CASE WHEN expressed <> 0 THEN (20000 * votes + expressed) // (2 * expressed) END AS share_bp
+FROM r WHERE position <= 3
+"""
+
+CAMPAIGN_TARGETS_SQL = STATION_LINES_CTE + _DEPT_VOTES + """
+, g AS (SELECT *, MAX(votes) OVER (PARTITION BY round_no, department) AS leader_votes FROM v),
+  r AS (SELECT *, leader_votes - votes AS gap,
+               ROW_NUMBER() OVER (PARTITION BY round_no, surname, given_name
+                                  ORDER BY leader_votes - votes, department) AS position
+        FROM g WHERE leader_votes - votes > 0)
+SELECT round_no, surname, given_name, CAST(position AS BIGINT) AS position, department, votes, leader_votes, gap
+FROM r WHERE position <= 3
+"""
+
+VICTORY_MARGIN_SQL = STATION_LINES_CTE + _DEPT_VOTES + """
+, o AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY round_no, department
+                                     ORDER BY votes DESC, surname NULLS FIRST, given_name NULLS FIRST) AS pos
+        FROM ve),
+  t AS (SELECT round_no, department,
+               MAX(CASE WHEN pos = 1 THEN surname END) AS leader_surname,
+               MAX(CASE WHEN pos = 1 THEN given_name END) AS leader_given_name,
+               MAX(CASE WHEN pos = 1 THEN votes END) AS leader_votes,
+               MAX(CASE WHEN pos = 2 THEN votes END) AS second_votes,
+               MAX(expressed) AS expressed
+        FROM o GROUP BY ALL)
+SELECT round_no, department, leader_surname, leader_given_name, leader_votes, second_votes,
+       leader_votes - second_votes AS margin,
+       CASE WHEN expressed <> 0 THEN (20000 * (leader_votes - second_votes) + expressed) // (2 * expressed) END
+         AS margin_bp
+FROM t
+"""
+
+ROUND_SWING_SQL = STATION_LINES_CTE + _DEPT_VOTES + """
+, s AS (SELECT *, CASE WHEN expressed <> 0 THEN (20000 * votes + expressed) // (2 * expressed) END AS bp FROM ve)
+SELECT a.department, a.surname, a.given_name, a.bp AS share_r1_bp, b.bp AS share_r2_bp, b.bp - a.bp AS change_bp
+FROM s a JOIN s b ON a.round_no = 1 AND b.round_no = 2 AND a.department = b.department
+ AND a.surname = b.surname AND a.given_name IS NOT DISTINCT FROM b.given_name
+"""
+
+SHARE_GRID_SQL = STATION_LINES_CTE + """
+SELECT department, CAST(SUM(expressed) AS BIGINT) AS expressed, """ + ",\n       ".join(
+    f"CASE WHEN SUM(expressed) <> 0 THEN (20000 * COALESCE(SUM(slots[{s}].votes), 0) + SUM(expressed)) "
+    f"// (2 * SUM(expressed)) END AS share_s{s:02d}_bp"
+    for s in range(1, 13)
+) + """
+FROM lines WHERE round_no = 1 GROUP BY department
+"""
+
+TOP_STATIONS_SQL = STATION_LINES_CTE + """
+, r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY surname, given_name ORDER BY votes::DOUBLE / expressed DESC,
+                                     department, constituency, commune, station, expressed) AS position
+        FROM cands WHERE round_no = 1 AND expressed > 0 AND votes IS NOT NULL)
+SELECT surname, given_name, CAST(position AS BIGINT) AS position, department, constituency, commune, station,
+       votes, expressed, (20000 * votes + expressed) // (2 * expressed) AS share_bp
+FROM r WHERE position <= 5
+"""
+
+REPEATED_LINES_SQL = """
+WITH d AS (SELECT *, COUNT(*) AS copies FROM wide_r2
+           WHERE dept_code IS NOT NULL AND circ_code IS NOT NULL
+             AND commune_code IS NOT NULL AND station_code IS NOT NULL
+           GROUP BY ALL)
+SELECT *, COUNT(*) OVER (PARTITION BY dept_code, circ_code, commune_code, station_code) > 1 AS conflict FROM d
+"""

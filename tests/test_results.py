@@ -38,6 +38,12 @@ def lines(spark, odd_dir):
         (results.abstention_ranking, results_sql.ABSTENTION_RANKING_SQL),
         (results.invalid_ballot_hotspots, results_sql.INVALID_BALLOT_HOTSPOTS_SQL),
         (validate_station_counts, results_sql.STATION_COUNT_CONTRADICTIONS_SQL),
+        (lambda l: results.strongholds(l, "department", 3), results_sql.STRONGHOLDS_SQL),
+        (lambda l: results.campaign_targets(l, "department", 3), results_sql.CAMPAIGN_TARGETS_SQL),
+        (lambda l: results.victory_margin(l, "department"), results_sql.VICTORY_MARGIN_SQL),
+        (lambda l: results.round_swing(l, "department"), results_sql.ROUND_SWING_SQL),
+        (lambda l: results.share_pivot(l.filter("round_no = 1"), 12), results_sql.SHARE_GRID_SQL),
+        (lambda l: results.top_stations(l.filter("round_no = 1"), 5), results_sql.TOP_STATIONS_SQL),
     ],
 )
 def test_analyses_match_sql(lines, odd_dir, job, sql):
@@ -172,3 +178,11 @@ def test_label_mismatches_find_padded_labels(spark, odd_dir):
     ref = {r.dept_code: r.dept_label for r in deps.collect()}
     assert got and all(r.delivered_label != ref.get(r.dept_code) for r in got)
     assert any(r.delivered_label is not None and r.delivered_label.rstrip() == ref.get(r.dept_code) for r in got)
+
+
+def test_repeated_lines_match_sql(spark, odd_dir):
+    from tally.plans.election import wide_table
+    from tally.plans.quality import dedupe_station_lines
+
+    got = dedupe_station_lines(wide_table(spark, odd_dir, 2)).collect()
+    assert norm(got) == norm(duck(odd_dir, results_sql.REPEATED_LINES_SQL))
