@@ -23,14 +23,13 @@ def sorted_long_rows(lines: DataFrame, layout: WideLayout, round_no: int) -> Dat
     """Long rows of keyed wide lines in global order of the four codes, then
     surname (nulls first).
 
-    The lines are range-partitioned on their codes before the unpivot, so
-    the sampling pass and the shuffle handle one row per line instead of one
-    per slot; every row of a station then sits in one partition and a sort
-    within partitions completes the global order."""
-    codes = [col_at(lines, p).asc() for p in KEY_POSITIONS]
-    ranged = lines.repartitionByRange(*codes)
-    long = long_rows(ranged, layout, round_no)
-    return long.sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in (*KEY_NAMES, "surname")])
+    A per-line id is the last sort key: rows equal on codes and surname may
+    come in any order, and the id lets the range partitioner split even a
+    station whose lines make up a large share of the input across tasks."""
+    numbered = lines.withColumn("_line", F.monotonically_increasing_id())
+    long = long_rows(numbered, layout, round_no, carry=["_line"])
+    order = [F.col(k).asc_nulls_first() for k in (*KEY_NAMES, "surname")] + [F.col("_line")]
+    return long.orderBy(*order).drop("_line")
 
 
 def tidy(wide: DataFrame, layout: WideLayout, round_no: int, *, sort: bool = True) -> DataFrame:
