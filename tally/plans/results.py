@@ -510,6 +510,12 @@ def participation_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return participation_rates(_lines(spark, data_dir), "department")
 
 
+def participation_by_constituency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turnout and ballot rates per round and constituency, the level at
+    which campaigns are organised."""
+    return participation_rates(_lines(spark, data_dir), "constituency")
+
+
 def rank_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_candidates(_lines(spark, data_dir), "department")
 

@@ -65,6 +65,21 @@ SELECT round_no, department, stations, registered, voters, abstentions, blank, s
 FROM t
 """
 
+PARTICIPATION_BY_CONSTITUENCY_SQL = STATION_LINES_CTE + """
+, t AS (SELECT round_no, department, constituency, COUNT(*) AS stations,
+               CAST(SUM(registered) AS BIGINT) AS registered, CAST(SUM(voters) AS BIGINT) AS voters,
+               CAST(SUM(abstentions) AS BIGINT) AS abstentions, CAST(SUM(blank) AS BIGINT) AS blank,
+               CAST(SUM(spoiled) AS BIGINT) AS spoiled, CAST(SUM(expressed) AS BIGINT) AS expressed
+        FROM lines GROUP BY ALL)
+SELECT round_no, department, constituency, stations, registered, voters, abstentions, blank, spoiled, expressed,
+       CASE WHEN registered <> 0 THEN (20000 * voters + registered) // (2 * registered) END AS turnout_bp,
+       CASE WHEN registered <> 0 THEN (20000 * abstentions + registered) // (2 * registered) END AS abstention_bp,
+       CASE WHEN voters <> 0 THEN (20000 * blank + voters) // (2 * voters) END AS blank_bp,
+       CASE WHEN voters <> 0 THEN (20000 * spoiled + voters) // (2 * voters) END AS spoiled_bp,
+       CASE WHEN voters <> 0 THEN (20000 * expressed + voters) // (2 * voters) END AS expressed_bp
+FROM t
+"""
+
 CANDIDATE_RANK_BY_DEPARTMENT_SQL = STATION_LINES_CTE + """
 , v AS (SELECT round_no, department, surname, given_name, CAST(COALESCE(SUM(votes), 0) AS BIGINT) AS votes
         FROM cands GROUP BY ALL)

@@ -20,6 +20,30 @@ LOCAL_CONF = {
 }
 
 
+# Runtime settings for large inputs.  Shuffles start wide and adaptive
+# execution coalesces them to about the advisory size, splits skewed join
+# partitions, and broadcasts a join side only when its measured size is under
+# the threshold (sort-merge join otherwise).
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def configure(spark: SparkSession, conf: dict[str, str] = CLUSTER_CONF) -> SparkSession:
+    """Apply runtime SQL settings (by default :data:`CLUSTER_CONF`) to a session."""
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    return spark
+
+
 def local_session(cores: str = "*", app: str = "tally") -> SparkSession:
     """A local session with :data:`LOCAL_CONF`; for tests and small runs."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)

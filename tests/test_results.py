@@ -28,6 +28,7 @@ def lines(spark, odd_dir):
     [
         (lambda l: results.votes_by_area(l, "department"), results_sql.VOTES_BY_DEPARTMENT_SQL),
         (lambda l: results.participation_rates(l, "department"), results_sql.PARTICIPATION_BY_DEPARTMENT_SQL),
+        (lambda l: results.participation_rates(l, "constituency"), results_sql.PARTICIPATION_BY_CONSTITUENCY_SQL),
         (lambda l: results.rank_candidates(l, "department"), results_sql.CANDIDATE_RANK_BY_DEPARTMENT_SQL),
         (results.national_totals, results_sql.NATIONAL_TOTALS_SQL),
         (results.votes_all_levels, results_sql.VOTES_ALL_LEVELS_SQL),
