@@ -75,3 +75,59 @@ def test_republished_groups(spark):
     got = republished_records(recs).collect()
     assert len(got) == 1 and got[0].copies == 2 and got[0].delivery_id == 5
     assert LAYOUTS[2] is ROUND2
+
+
+def test_percentage_checks_match_python(spark, odd_dir):
+    import re
+
+    from tally.plans.election import wide_table
+    from tally.plans.quality import STATION_PERCENTAGES, check_reported_percentages
+
+    def num(v):
+        if v is None:
+            return None
+        t = v.strip()
+        return int(t) if re.fullmatch(r"[0-9]+", t) else None
+
+    def text(n, d):
+        if n is None or not d:
+            return None
+        bp = (20000 * n + d) // (2 * d)
+        return f"{bp // 100},{bp % 100:02d}"
+
+    wide = wide_table(spark, odd_dir, 2)
+    names = wide.columns
+    pdf = wide.toPandas()
+    pdf = pdf.astype(object).where(pdf.notna(), None)
+    pdf = pdf.dropna(subset=["dept_code", "circ_code", "commune_code", "station_code"]).drop_duplicates()
+    checks = list(STATION_PERCENTAGES) + [(ROUND2.position(s, o), ROUND2.position(s, 4), d)
+                                          for s in ROUND2.slots for o, d in ((5, 7), (6, 18))]
+    want = []
+    for row in pdf.itertuples(index=False):
+        for p, n, d in checks:
+            reported = row[p].strip() if row[p] is not None else None
+            expected = text(num(row[n]), num(row[d]))
+            if reported != expected:
+                want.append((2, row[0], row[2], row[4], row[6], names[p], reported, expected))
+    got = [tuple(r) for r in check_reported_percentages(wide, ROUND2, 2).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_candidate_slot_checks_match_python(spark, odd_dir):
+    from tally.plans.election import election_lines
+    from tally.plans.quality import validate_candidate_slots
+    from tally.sources.tables import load_table
+
+    cands = load_table(spark, odd_dir, "candidates")
+    ref = {(r.round_no, r.slot): (str(r.panel_no), r.sex, r.surname, r.given_name) for r in cands.collect()}
+    lines = election_lines(spark, odd_dir)
+    want = []
+    for line in lines.collect():
+        for s in line.slots:
+            found = (s.panel, s.sex, s.surname, s.given_name)
+            exp = ref.get((line.round_no, s.slot))
+            if exp is None or any(a is None or a != b for a, b in zip(found, exp)):
+                want.append((line.round_no, line.department, line.constituency, line.commune, line.station,
+                             s.slot, *found))
+    got = [tuple(r) for r in validate_candidate_slots(lines, cands).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)

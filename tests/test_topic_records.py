@@ -87,3 +87,38 @@ def test_late_records_match_python(tables):
             want.add((r.topic, r.partition, r.offset))
     got = {(r.topic, r.partition, r.offset) for r in polls.late_records(recs, dels).collect()}
     assert got == want
+
+
+def test_decode_matches_python_csv(tables):
+    from tally.layout import ROUND2
+    from tally.sources.topics import decoded_records
+
+    recs, dels, pdf, dpdf = tables
+    names = ROUND2.column_names()
+    got = {(r.partition, r.offset): tuple(r[n] for n in names)
+           for r in decoded_records(recs, 2).select("partition", "offset", *names).collect()}
+    for r in pdf[pdf.topic == "r2_station_records"].itertuples(index=False):
+        f = decode(r.value)
+        want = tuple((f + [None] * 35)[:35]) if f is not None else (None,) * 35
+        assert got[(r.partition, r.offset)] == want
+
+
+def test_poll_coverage_matches_python(tables):
+    recs, dels, pdf, dpdf = tables
+    keys = {}
+    for r, did, poll, f in parsed(pdf, dpdf):
+        if poll is None or f is None or len(f) < 7 or any(f[i] is None for i in (0, 2, 4, 6)):
+            continue
+        keys.setdefault((TOPIC_ROUND[r.topic], poll), set()).add((f[0], f[2], f[4], f[6]))
+    final = {rnd: max(p for (r2, p) in keys if r2 == rnd) for rnd, _ in keys}
+    want = {}
+    for (rnd, poll), ks in keys.items():
+        fin = keys[(rnd, final[rnd])]
+        depts = {k[0] for k in ks} | {k[0] for k in fin}
+        for d in depts:
+            n = len({k for k in ks if k[0] == d})
+            m = len({k for k in fin if k[0] == d})
+            want[(rnd, poll, d)] = (n, m or None, (20000 * n + m) // (2 * m) if m else None)
+    got = {(r.round_no, r.poll_no, r.department): (r.stations, r.final_stations, r.coverage_bp)
+           for r in polls.poll_coverage(recs, dels).collect()}
+    assert got == want
