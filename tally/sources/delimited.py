@@ -88,7 +88,6 @@ def read_wide_file(spark: SparkSession, path: str | Sequence[str], layout: WideL
     return read_short_header(spark, path, layout.width, **dialect)
 
 
-
 def write_csv(df: DataFrame, path: str, *, mode: str = "errorifexists", header: bool = False) -> None:
     """Write a folder of UTF-8 comma-separated files.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.layout import LAYOUTS, STATION_COLUMNS, WideLayout, quote
-from tally.sources.delimited import DELIVERED_DIALECT, read_delimited, text_schema
+from tally.sources.delimited import DELIVERED_DIALECT, read_delimited, source_file, text_schema
 
 
 def tag_source(df: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def tag_source(df: DataFrame, deliveries: DataFrame) -> DataFrame:
     The delivery log has one row per fetch attempt, so the join is small;
     Spark's size check broadcasts it when it is."""
     names = deliveries.select(F.col("file_name").alias("source_file"), "round_no").dropDuplicates(["source_file"])
-    tagged = df.select(F.col("_metadata.file_name").alias("source_file"), "*")
+    tagged = df.select(source_file().alias("source_file"), "*")
     return tagged.join(names, "source_file", "left").select(
         "round_no", "source_file", *[quote(c) for c in df.columns]
     )
