@@ -212,7 +212,7 @@ def topic_read_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_messages(long: DataFrame, topics=ROUND_TOPICS) -> DataFrame:
     """Long rows as ``topic, value`` messages: the round's topic and the
     row's CSV record as UTF-8 bytes."""
-    topic = F.element_at(F.create_map(*[x for r, t in topics.items() for x in (F.lit(r), F.lit(t))]), F.col("round_no"))
+    topic = F.try_element_at(F.create_map(*[x for r, t in topics.items() for x in (F.lit(r), F.lit(t))]), F.col("round_no"))
     return long.select(topic.alias("topic"), encode_record([F.col(c) for c in LONG_COLUMNS]).cast("binary").alias("value"))
 
 

@@ -121,3 +121,16 @@ def test_all_rounds_store_replaces_only_written_rounds(spark, scratch):
     got = tidy_rounds(spark, {2: r2}, store, layouts={1: ROUND1, 2: ROUND2})
     counts = {r[0]: r[1] for r in got.groupBy("round_no").count().collect()}
     assert counts == {1: 12, 2: 4}
+
+
+def test_slash_in_station_code_is_kept_and_shifts_a_packed_key(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tally.functions import key_concat, key_split
+
+    line = LINE_2A.replace(";Île;0001;", ";Île;00/1;")
+    got = tidy_file(spark, write_latin1(scratch, [HEADER, line]), ROUND2, 2)
+    assert {r.station for r in got.collect()} == {"00/1"}
+    packed = got.select(key_concat(*[F.col(c) for c in ("department", "constituency", "commune", "station")]).alias("k"))
+    parts = packed.select(*key_split(F.col("k"))).first()
+    assert list(parts) == ["2A", "01", "004", "00"]
