@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions.counts import trim_space
@@ -57,6 +57,22 @@ def decode_record(value: Column, names: Sequence[str]) -> list[Column]:
     return [F.nullif(parsed.getField(n), F.lit("")).alias(n) for n in names]
 
 
+def decode_columns(df: DataFrame, names: Sequence[str], value: str = "value",
+                   keep: Sequence[str] | None = None) -> DataFrame:
+    """``keep`` columns of ``df`` (all by default) followed by the record in
+    column ``value`` decoded into text columns ``names``, with the same rules
+    as :func:`decode_record`.
+
+    Each record is parsed once.  The parsed struct passes through a
+    one-element ``inline``, and Catalyst cannot push a filter on the decoded
+    fields below it, so such a filter never parses the record again."""
+    keep = list(df.columns) if keep is None else list(keep)
+    schema = ", ".join(f"`{n}` string" for n in names)
+    parsed = F.from_csv(_as_text(F.col(value)), schema, RECORD_OPTIONS)
+    raw = df.select(*keep, F.inline(F.array(parsed)))
+    return raw.select(*keep, *[F.nullif(F.col(f"`{n}`"), F.lit("")).alias(n) for n in names])
+
+
 def field_count(value: Column) -> Column:
     """Number of fields of a record, quoted separators not counted; null when
     the payload is not UTF-8."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.counts import basis_points
-from tally.functions.records import decode_record, encode_record
+from tally.functions.records import decode_columns, encode_record
 from tally.layout import COUNT_NAMES, KEY_NAMES, LAYOUTS, LONG_COLUMNS, ROUND1, ROUND_TOPICS
 from tally.operators.lines import keyed_lines, long_rows
 from tally.plans.election import wide_table
@@ -136,8 +136,10 @@ def delivery_audit(deliveries: DataFrame, records: DataFrame) -> DataFrame:
     """One row per fetch attempt: outcome, records that reached the topic
     from it, distinct stations among them and the publish time span."""
     key_names = ["f1", "f2", "f3", "f4", "f5", "f6", "f7"]
-    fields = decode_record(F.col("value"), key_names)
-    recs = records.select(delivery_id(F.col("headers")).alias("delivery_id"), "timestamp", *fields)
+    recs = decode_columns(
+        records.select(delivery_id(F.col("headers")).alias("delivery_id"), "timestamp", "value"),
+        key_names, keep=["delivery_id", "timestamp"],
+    )
     station = F.when(
         F.col("f1").isNotNull() & F.col("f3").isNotNull() & F.col("f5").isNotNull() & F.col("f7").isNotNull(),
         F.struct("f1", "f3", "f5", "f7"),

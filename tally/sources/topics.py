@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.records import decode_record, header_text
+from tally.functions.records import decode_columns, header_text
 from tally.layout import LAYOUTS, ROUND_TOPICS, WideLayout
 from tally.operators.lines import parsed_lines
 
@@ -97,12 +97,12 @@ def decoded_records(messages: DataFrame, round_no: int, layout: WideLayout | Non
     """Records of a round's topic decoded to the round's wide columns (in file
     order), followed by ``topic, partition, offset, timestamp, delivery_id``."""
     layout = layout or LAYOUTS[round_no]
-    mine = messages.filter(F.col("topic") == ROUND_TOPICS[round_no])
-    return mine.select(
-        *decode_record(F.col("value"), layout.column_names()),
-        "topic", "partition", "offset", "timestamp", delivery_id(F.col("headers")).alias("delivery_id"),
+    names = layout.column_names()
+    mine = messages.filter(F.col("topic") == ROUND_TOPICS[round_no]).select(
+        "value", "topic", "partition", "offset", "timestamp", delivery_id(F.col("headers")).alias("delivery_id"),
     )
-
+    carry = ["topic", "partition", "offset", "timestamp", "delivery_id"]
+    return decode_columns(mine, names, keep=carry).select(*names, *carry)
 
 RECORD_CARRY = ["topic", "partition", "offset", "timestamp", "delivery_id"]
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tally.functions.records import decode_record, field_count
+from tally.functions.records import decode_columns, field_count
 from tally.layout import COUNT_NAMES, COUNT_POSITIONS, KEY_NAMES, KEY_POSITIONS, LAYOUTS, ROUND_TOPICS, VOTES_OFFSET
 from tally.operators.lines import candidate_rows, long_rows
 from tally.plans.polls import keyed, upsert_latest
@@ -47,13 +47,12 @@ def record_reason(messages: DataFrame, round_no: int) -> DataFrame:
     ``bad_number``."""
     layout = LAYOUTS[round_no]
     names = layout.column_names()
-    mine = messages.filter(F.col("topic") == ROUND_TOPICS[round_no])
-    dec = mine.select(
+    mine = messages.filter(F.col("topic") == ROUND_TOPICS[round_no]).select(
         "topic", "partition", "offset", "timestamp", "headers", "value",
         F.try_validate_utf8(F.col("value").cast("string")).isNull().alias("_bad_text"),
         field_count(F.col("value")).alias("_fields"),
-        *decode_record(F.col("value"), names),
     )
+    dec = decode_columns(mine, names)
     null_key = reduce(lambda a, b: a | b, [F.col(names[p]).isNull() for p in KEY_POSITIONS])
     numbers = [names[p] for p in COUNT_POSITIONS] + [names[layout.position(s, VOTES_OFFSET)] for s in layout.slots]
     # Decoded fields are already trimmed, so "only decimal digits" is one match.
