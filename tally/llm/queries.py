@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tally.llm.inner_products import top_inner_products
 from tally.llm.language import identify_languages, learn_languages
 from tally.llm.packing import pack_documents
+from tally.llm.quality import learn_quality, rate_documents
 from tally.llm.shards import balanced_shards
 from tally.llm.shingle_join import near_duplicates
+from tally.llm.toxicity import learn_toxicity, score_toxicity
 from tally.llm.vector_groups import similar_vectors
 from tally.sources.tables import load_table
 
@@ -56,3 +58,20 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 40 shards of nearly equal bytes."""
     return balanced_shards(load_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, learned from three quarters of the labels."""
+    documents = load_table(spark, data_dir, "documents")
+    labels = load_table(spark, data_dir, "labels").filter(~held_out()).select("doc_id", "toxic")
+    model = learn_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
+    return score_toxicity(documents, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each document is, by its text and by the rest of its source."""
+    documents = load_table(spark, data_dir, "documents")
+    labels = load_table(spark, data_dir, "labels").filter(~held_out()).select("doc_id", "quality")
+    weights = learn_quality(documents.select("doc_id", "text").join(labels, "doc_id"))
+    return rate_documents(documents, weights).withColumn("held_out", held_out())
