@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tally.llm.inner_products import top_inner_products
 from tally.llm.language import identify_languages, learn_languages
+from tally.llm.main_text import extract_main_text, learn_blocks
 from tally.llm.packing import pack_documents
 from tally.llm.quality import learn_quality, rate_documents
 from tally.llm.shards import balanced_shards
@@ -75,3 +76,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = load_table(spark, data_dir, "labels").filter(~held_out()).select("doc_id", "quality")
     weights = learn_quality(documents.select("doc_id", "text").join(labels, "doc_id"))
     return rate_documents(documents, weights).withColumn("held_out", held_out())
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = load_table(spark, data_dir, "pages")
+    return extract_main_text(pages, learn_blocks(pages))
