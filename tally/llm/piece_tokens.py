@@ -93,31 +93,44 @@ class PieceIndex:
 
     def __init__(self, vocabulary: Vocabulary):
         self.v = vocabulary
-        longest = max(map(len, vocabulary.pieces))
-        self.columns = -(-longest // 4)
+        self.longest = max(map(len, vocabulary.pieces))
         self.sizes = np.array([len(p) for p in vocabulary.pieces])
         letters = sorted(set("".join(vocabulary.pieces)))
         self.codes = np.zeros(0x110000, dtype=np.uint16)
         self.codes[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
-        padded = np.zeros((len(self.sizes), self.columns * 4), dtype=np.uint64)
+        self.letters = np.zeros((len(self.sizes), self.longest), dtype=np.uint16)
         for i, p in enumerate(vocabulary.pieces):
-            padded[i, : len(p)] = self.codes[[ord(c) for c in p]]
-        self.low = self.packed(padded)
-        self.high = self.packed(np.where(np.arange(padded.shape[1]) < self.sizes[:, None], padded, 0xFFFF))
+            self.letters[i, : len(p)] = self.codes[[ord(c) for c in p]]
         self.known: dict[str, bytes] = {}
 
-    @staticmethod
-    def packed(x: np.ndarray) -> np.ndarray:
-        """Four 16-bit codes to a number, as rows of columns."""
-        x = x.astype(np.uint64)
-        return (x[:, 0::4] << np.uint64(48) | x[:, 1::4] << np.uint64(32) | x[:, 2::4] << np.uint64(16) | x[:, 3::4]).T.copy()
-
     def edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and piece of every occurrence of a piece in the coded text."""
         n = len(text)
-        ahead = np.concatenate([text, np.zeros(self.columns * 4 + 4, np.uint16)]).astype(np.uint64)
-        four = ahead[:-3] << np.uint64(48) | ahead[1:-2] << np.uint64(32) | ahead[2:-1] << np.uint64(16) | ahead[3:]
-        keys = [four[4 * k : 4 * k + n] for k in range(self.columns)]
+        # Only the text's own letters need codes, so that a number holds many.
+        own = np.zeros(int(self.codes.max()) + 1, dtype=np.uint64)
+        used = np.unique(np.append(text, 0))
+        own[used] = np.arange(len(used))
+        able = np.flatnonzero(((own[self.letters] > 0) | (self.letters == 0)).all(axis=1))
+        bits = len(used).bit_length()
+        each = 63 // bits
+        columns = -(-self.longest // each)
+        top = np.uint64((1 << bits) - 1)
+
+        def packed(rows: np.ndarray) -> np.ndarray:
+            out = np.zeros((columns, len(rows)), dtype=np.uint64)
+            for k in range(columns * each):
+                out[k // each] = out[k // each] << np.uint64(bits) | rows[:, k]
+            return out
+
+        padded = np.zeros((len(able), columns * each), dtype=np.uint64)
+        padded[:, : self.longest] = own[self.letters[able]]
+        low = packed(padded)
+        high = packed(np.where(np.arange(padded.shape[1]) < self.sizes[able, None], padded, top))
+        ahead = np.concatenate([own[text], np.zeros(columns * each, np.uint64)])
+        key = np.zeros(n + (columns - 1) * each, dtype=np.uint64)
+        for k in range(each):
+            key = key << np.uint64(bits) | ahead[k : k + len(key)]
+        keys = [key[each * k : each * k + n] for k in range(columns)]
         suffixes = np.lexsort(keys[::-1])
         keys = [k[suffixes] for k in keys]
 
@@ -133,10 +146,10 @@ class PieceIndex:
                 low, high = np.where(right, middle + 1, low), np.where(right, high, np.minimum(middle, high))
             return low
 
-        first, last = search(self.low, False), search(self.high, True)
+        first, last = search(low, False), search(high, True)
         count = last - first
         within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        return suffixes[np.repeat(first, count) + within], np.repeat(np.arange(len(count)), count)
+        return suffixes[np.repeat(first, count) + within], np.repeat(able, count)
 
     def allowed(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether two pieces in a row stay apart when their text is encoded.
@@ -183,20 +196,25 @@ class PieceIndex:
             ask = np.flatnonzero(~good & (before >= 0))
             good[ask] = self.allowed(before[ask], p[ask])
             last[end[a:b][good]] = p[good]
-        last, sizes_of = last.tolist(), self.sizes.tolist()
-        ids, byte_ids, out = self.v.ids.tolist(), self.v.byte_ids, []
-        for word, begin, size in zip(words, begins.tolist(), sizes.tolist()):
-            found, at = [], begin + size
-            while at > begin:
-                p = last[at]
-                if p < 0:
-                    at -= 1
-                    found += byte_ids[list(word[at - begin].encode())][::-1].tolist()
-                else:
-                    at -= sizes_of[p]
-                    found.append(ids[p])
-            out.append(np.array(found[::-1], dtype="<u4").tobytes())
-        return out
+        # Follow the pieces back from the end of each word.
+        at, chosen = (begins + sizes)[sizes > 0], np.zeros(len(text) + 1, bool)
+        while len(at):
+            chosen[at] = True
+            at = at - np.where(last[at] < 0, 1, self.sizes[last[at]])
+            at = at[~first[at]]
+        place = np.flatnonzero(chosen)
+        pieces = last[place]
+        ids, counts = self.v.ids[pieces], np.ones(len(place), dtype=np.int64)
+        if (pieces < 0).any():  # characters without a piece, as bytes
+            raw = {k: self.v.byte_ids[list(chr(joined[place[k] - 1]).encode())] for k in np.flatnonzero(pieces < 0).tolist()}
+            counts[list(raw)] = [len(r) for r in raw.values()]
+            ids, starts = np.repeat(ids, counts), np.cumsum(counts) - counts
+            for k, r in raw.items():
+                ids[starts[k] : starts[k] + len(r)] = r
+        total = 4 * np.concatenate([[0], np.cumsum(counts)])
+        a, b = (total[np.searchsorted(place, x, side="right")].tolist() for x in (begins, begins + sizes))
+        stream = ids.astype("<u4").tobytes()
+        return [stream[i:j] for i, j in zip(a, b)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text; those of words seen before are kept."""

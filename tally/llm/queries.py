@@ -11,6 +11,7 @@ from tally.llm.inner_products import top_inner_products
 from tally.llm.language import identify_languages, learn_languages
 from tally.llm.main_text import extract_main_text, learn_blocks
 from tally.llm.packing import pack_documents
+from tally.llm.piece_tokens import piece_tokens
 from tally.llm.quality import learn_quality, rate_documents
 from tally.llm.shards import balanced_shards
 from tally.llm.shingle_join import near_duplicates
@@ -18,6 +19,8 @@ from tally.llm.toxicity import learn_toxicity, score_toxicity
 from tally.llm.vector_groups import similar_vectors
 from tally.sources.tables import load_table
 
+TOXIC = 0.3
+
 
 def held_out(key: str = "doc_id") -> Column:
     """A fixed quarter of the documents that no model learns from."""
@@ -61,24 +64,37 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return balanced_shards(load_table(spark, data_dir, "documents"))
 
 
+def toxicity_of(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score documents by a model of those with a ``toxic`` label."""
+    labels = labels.filter(~held_out()).select("doc_id", "toxic")
+    return score_toxicity(documents, learn_toxicity(documents.select("doc_id", "text").join(labels, "doc_id")))
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic each document is, learned from three quarters of the labels."""
-    documents = load_table(spark, data_dir, "documents")
-    labels = load_table(spark, data_dir, "labels").filter(~held_out()).select("doc_id", "toxic")
-    model = learn_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
-    return score_toxicity(documents, model).select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    scores = toxicity_of(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "labels"))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def quality_of(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rate documents by a model of those with a ``quality`` label."""
+    labels = labels.filter(~held_out()).select("doc_id", "quality")
+    return rate_documents(documents, learn_quality(documents.select("doc_id", "text").join(labels, "doc_id")))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good each document is, by its text and by the rest of its source."""
-    documents = load_table(spark, data_dir, "documents")
-    labels = load_table(spark, data_dir, "labels").filter(~held_out()).select("doc_id", "quality")
-    weights = learn_quality(documents.select("doc_id", "text").join(labels, "doc_id"))
-    return rate_documents(documents, weights).withColumn("held_out", held_out())
+    rated = quality_of(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "labels"))
+    return rated.withColumn("held_out", held_out())
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = load_table(spark, data_dir, "pages")
     return extract_main_text(pages, learn_blocks(pages))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece tokens of each document: their number, and checksums of the
+    ids and of the text that they decode to."""
+    return piece_tokens(load_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), with_ids=False)
