@@ -8,7 +8,10 @@ packs its own rows, so nothing is shuffled.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -20,7 +23,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_500_000
+# Settings of tokenizers that lower the case and encode each run of letters.
+LOWER_CASE = {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]}
+LETTER_RUNS = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+PLAIN = re.compile(r"([a-zA-ZÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 # White space to str.split but not to the tokenizer's \\s.
 SPLIT_ONLY = "\x1c\x1d\x1e\x1f"
 COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
@@ -31,13 +40,46 @@ class WordTokens:
     """Token ids of texts as little-endian unsigned 32-bit numbers.
 
     For tokenizers that never join text across white space: each word is
-    encoded once and kept, up to a bounded number of words."""
+    encoded once and kept, up to a bounded number of words.  One instance serves
+    all tasks of a worker process, one after another."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        self.definition = definition
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        parts = json.loads(definition)
+        self.by_letters = parts["normalizer"] == LOWER_CASE and parts["pre_tokenizer"] == LETTER_RUNS
+        letters = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+        others = [b for b in range(256) if b not in letters]
+        self.byte_letters = {b: b for b in letters} | {b: 256 + i for i, b in enumerate(others)}
+
+    @classmethod
+    def shared(cls, definition: str) -> WordTokens:
+        """The worker's instance for this definition."""
+        if getattr(cls, "latest", None) is None or cls.latest.definition != definition:
+            cls.latest = cls(definition)
+        return cls.latest
+
+    def learn(self, words: list[str]) -> None:
+        """Encode words and keep them."""
+        rest = words
+        if self.by_letters:
+            # Runs of letters go straight to the model, marks after them once.
+            split = [(w, PLAIN.fullmatch(w)) for w in words]
+            rest = [w for w, m in split if not m]
+            marks = list({m[2] for _, m in split if m and m[2] and m[2] not in self.known})
+            self.known.update(zip(marks, self.encode(marks)))
+            model = self.tokenizer.model
+            for w, m in split:
+                if m:
+                    letters = m[1].lower()
+                    if not letters.isascii():
+                        letters = letters.encode().decode("latin-1").translate(self.byte_letters)
+                    ids = struct.pack(f"<{len(t := model.tokenize(letters))}I", *[x.id for x in t])
+                    self.known[w] = ids + self.known[m[2]] if m[2] else ids
+        self.known.update(zip(rest, self.encode(rest)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         out: list[bytes] = []
@@ -52,8 +94,7 @@ class WordTokens:
         known = self.known
         if len(known) > CACHED_WORDS:
             known.clear()
-        new = [w for w in set().union(*words) if w not in known]
-        known.update(zip(new, self.encode(new)))
+        self.learn([w for w in set().union(*words) if w not in known])
         return [self.encode([t])[0] if i in odd else b"".join([known[x] for x in w]) for i, (t, w) in enumerate(zip(texts, words))]
 
 
@@ -148,7 +189,7 @@ class Packer:
 def packed(batches: Iterator[pa.RecordBatch], definition, limits: tuple[int, int, int], end_id: int, pool: int) -> Iterator[pa.RecordBatch]:
     """Pack the rows of one task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    encode = WordTokens(definition.value)
+    encode = WordTokens.shared(definition.value)
     end = np.array([end_id], dtype="<u4").tobytes()
     packer = Packer(TaskContext.get().partitionId() << 40, *limits, pool)
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_500_000
 INDEXED = 1 << 20
 NONE = np.int64(1 << 40)
 
@@ -89,7 +89,9 @@ def read_vocabulary(path: str) -> Vocabulary:
 
 
 class PieceIndex:
-    """Finds and encodes words with one vocabulary."""
+    """Finds and encodes words with one vocabulary.
+
+    One instance serves all tasks of a worker process, one after another."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.v = vocabulary
@@ -103,6 +105,13 @@ class PieceIndex:
             self.letters[i, : len(p)] = self.codes[[ord(c) for c in p]]
         self.known: dict[str, bytes] = {}
 
+    @classmethod
+    def shared(cls, vocabulary: tuple) -> PieceIndex:
+        """The worker's instance for this vocabulary."""
+        if getattr(cls, "latest", None) is None or cls.latest.v.pieces != vocabulary[0]:
+            cls.latest = cls(Vocabulary(*vocabulary))
+        return cls.latest
+
     def edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and piece of every occurrence of a piece in the coded text."""
         n = len(text)
@@ -249,7 +258,7 @@ class PieceIndex:
 
 
 def tokenized(batches: Iterator[pa.RecordBatch], vocabulary, with_ids: bool) -> Iterator[pa.RecordBatch]:
-    index = PieceIndex(Vocabulary(*vocabulary.value))
+    index = PieceIndex.shared(vocabulary.value)
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
