@@ -25,6 +25,8 @@ from tally.llm.storage import stored
 
 SLOT_BITS = 20
 BLOCKS = 64
+MARKS = 1 << 24
+PART = 1 << 15  # bits in one of Spark's bitmaps
 SIGNATURE = "doc_id bigint, n_shingles bigint, h1 bigint, h2 bigint, prefix array<bigint>"
 
 
@@ -93,9 +95,12 @@ def signatures(batches: Iterator[pa.RecordBatch], width: int, percent: int, leve
         )
 
 
-def whole_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The full shingle set of every text."""
+def whole_sets(batches: Iterator[pa.RecordBatch], width: int, marked) -> Iterator[pa.RecordBatch]:
+    """The full shingle set of every text whose slot is marked."""
+    bits = np.frombuffer(marked.value, dtype=np.uint8)
     for batch in batches:
+        slot = batch.column(2).to_numpy()
+        batch = batch.filter(pa.array((bits[slot >> 3] >> (slot & 7)) & 1 == 1))
         for row, offsets, data in text_arrays.text_slices(batch.column(1)):
             sets = text_arrays.shingle_sets(offsets, data, width)
             ends = np.cumsum([0, *map(len, sets)])
@@ -108,8 +113,14 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -
     """Those of the pairs ``a``, ``b`` whose whole shingle sets are similar."""
     pairs = stored(pairs, "pairs")
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
-    used = texts.join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
-    sets = stored(used.mapInArrow(partial(whole_sets, width=width), "id bigint, grams array<bigint>"), "sets")
+    # A map of 2 MB, one bit for each slot of ids, spares shuffling the texts.
+    slots = ids.select(F.pmod(F.xxhash64("id"), F.lit(MARKS)).alias("slot")).withColumn("part", F.floor(F.col("slot") / PART))
+    marks = bytearray(MARKS // 8)
+    for row in slots.groupBy("part").agg(F.bitmap_construct_agg(F.col("slot") % PART).alias("bits")).collect():
+        marks[row["part"] * PART // 8 : (row["part"] + 1) * PART // 8] = row["bits"]
+    marked = texts.sparkSession.sparkContext.broadcast(bytes(marks))
+    with_slot = texts.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)).alias("slot"))
+    sets = stored(with_slot.mapInArrow(partial(whole_sets, width=width, marked=marked), "id bigint, grams array<bigint>").join(ids, "id", "left_semi"), "sets")
     left, right = (sets.select(F.col("id").alias(k), F.col("grams").alias(f"{k}_grams")) for k in "ab")
     both = F.size(F.array_intersect("a_grams", "b_grams"))
     union = F.size("a_grams") + F.size("b_grams") - both
@@ -157,12 +168,13 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     heads = alike.groupBy("n", "p", "q").agg(F.min("rep").alias("gid"))
     grouped = stored(alike.join(heads, ["n", "p", "q"]).select("rep", "gid", "n"), "groups")
     lists = distinct.join(heads.select(F.col("gid").alias("doc_id")), "doc_id", "left_semi")
-    postings = lists.select(F.explode("prefix").alias("token"), F.col("doc_id").alias("gid"), F.col("n_shingles").alias("n"),
-                            F.array_max("prefix").alias("last"))
+    postings = lists.select(F.posexplode("prefix").alias("pos", "token"), F.col("doc_id").alias("gid"))
+    facts = lists.select(F.col("doc_id").alias("gid"), F.col("n_shingles").alias("n"), F.array_max("prefix").alias("last"))
     common = postings.groupBy("token").agg(F.min("gid").alias("low"), F.max("gid").alias("high")).filter("low < high")
     shared = stored(postings.join(common.select("token"), "token", "left_semi"), "postings")
     # All but the prefix may be shared, and of the prefix what others have.
-    most = shared.groupBy("gid").agg((F.ceil(percent * F.first("n") / 100) - 1 + F.count("*")).alias("most"))
+    counts = shared.groupBy("gid").agg(F.count("*").alias("found")).join(facts, "gid")
+    most = counts.select("gid", "n", "last", (F.ceil(percent * F.col("n") / 100) - 1 + F.col("found")).alias("most"))
     shared = stored(shared.join(most, "gid"), "shared")
 
     # First each member against its group's head, and each group against the
@@ -183,9 +195,12 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     spread = shared.join(parts, "gid")
     split = spread.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     open_rows = stored(spread.join(split.select("token"), "token", "left_semi"), "open")
-    x, y = (open_rows.select("token", *[F.col(c).alias(f"{k}_{c}") for c in ("gid", "n", "most", "last", "component")]) for k in "xy")
+    x, y = (open_rows.select("token", *[F.col(c).alias(f"{k}_{c}") for c in ("gid", "n", "most", "last", "pos", "component")]) for k in "xy")
     ends = ["x_gid", "x_component", "y_gid", "y_component"]
-    across = x.join(y, "token").filter("x_component < y_component").filter(may_link("x_", "y_", percent)).select(*ends).distinct()
+    # A pair is proposed at its first common shingle, with all others behind it.
+    behind = F.least(F.col("x_n") - F.col("x_pos"), F.col("y_n") - F.col("y_pos"))
+    enough = 100 * behind >= percent * (F.col("x_n") + F.col("y_n") - behind)
+    across = x.join(y, "token").filter("x_component < y_component").filter(enough).filter(may_link("x_", "y_", percent)).select(*ends).distinct()
     u, v = (parts.select(F.col("gid"), F.col("component").alias(f"{k}_component")) for k in "xy")
     inside = u.join(v, "gid").filter("x_component < y_component").select(F.col("gid").alias("x_gid"), "x_component", F.col("gid").alias("y_gid"), "y_component")
     s, t = (placed.select(F.col("rep").alias(k), F.col("gid").alias(f"{g}_gid"), F.col("component").alias(f"{g}_component")) for k, g in ("ax", "by"))
