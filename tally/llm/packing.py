@@ -49,6 +49,7 @@ class WordTokens:
         self.definition = definition
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        self.numbers = [struct.pack("<I", i) for i in range(self.tokenizer.get_vocab_size())]
         parts = json.loads(definition)
         self.by_letters = parts["normalizer"] == LOWER_CASE and parts["pre_tokenizer"] == LETTER_RUNS
         letters = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
@@ -71,13 +72,13 @@ class WordTokens:
             rest = [w for w, m in split if not m]
             marks = list({m[2] for _, m in split if m and m[2] and m[2] not in self.known})
             self.known.update(zip(marks, self.encode(marks)))
-            model = self.tokenizer.model
+            model, numbers = self.tokenizer.model, self.numbers
             for w, m in split:
                 if m:
                     letters = m[1].lower()
                     if not letters.isascii():
                         letters = letters.encode().decode("latin-1").translate(self.byte_letters)
-                    ids = struct.pack(f"<{len(t := model.tokenize(letters))}I", *[x.id for x in t])
+                    ids = b"".join([numbers[x.id] for x in model.tokenize(letters)])
                     self.known[w] = ids + self.known[m[2]] if m[2] else ids
         self.known.update(zip(rest, self.encode(rest)))
 
@@ -94,8 +95,8 @@ class WordTokens:
         known = self.known
         if len(known) > CACHED_WORDS:
             known.clear()
-        self.learn([w for w in set().union(*words) if w not in known])
-        return [self.encode([t])[0] if i in odd else b"".join([known[x] for x in w]) for i, (t, w) in enumerate(zip(texts, words))]
+        self.learn(list(set().union(*words).difference(known)))
+        return [self.encode([t])[0] if i in odd else b"".join(map(known.__getitem__, w)) for i, (t, w) in enumerate(zip(texts, words))]
 
 
 class Piece(NamedTuple):
