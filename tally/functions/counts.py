@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def trim_space(c: Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line ends)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(" \t\n\x0b\f\r"))
 
 
 def parse_count(c: Column) -> Column:
@@ -26,8 +26,8 @@ def _integral_divide(a: Column, b: Column) -> Column:
 def basis_points(n: Column, d: Column) -> Column:
     """``n / d`` in hundredths of a percent, rounded half up, in exact integer
     arithmetic: ``floor((20000 n + d) / (2 d))``; null when ``d`` is 0 or null."""
-    n = n.cast("bigint")
-    d = d.cast("bigint")
+    n = n.cast("decimal(20,0)")
+    d = d.cast("decimal(20,0)")
     return F.when(d != 0, _integral_divide(n * 20000 + d, d * 2))
 
 

@@ -53,8 +53,8 @@ def decode_record(value: Column, names: Sequence[str]) -> list[Column]:
     payload that is not UTF-8 gives nulls."""
     schema = ", ".join(f"`{n}` string" for n in names)
     parsed = F.from_csv(_as_text(value), schema, RECORD_OPTIONS)
-    # The reader already trims; only an empty field is left to turn into null.
-    return [F.nullif(parsed.getField(n), F.lit("")).alias(n) for n in names]
+    # The reader leaves white space inside quotes.
+    return [F.nullif(trim_space(parsed.getField(n)), F.lit("")).alias(n) for n in names]
 
 
 def decode_columns(df: DataFrame, names: Sequence[str], value: str = "value",
@@ -70,7 +70,7 @@ def decode_columns(df: DataFrame, names: Sequence[str], value: str = "value",
     schema = ", ".join(f"`{n}` string" for n in names)
     parsed = F.from_csv(_as_text(F.col(value)), schema, RECORD_OPTIONS)
     raw = df.select(*keep, F.inline(F.array(parsed)))
-    return raw.select(*keep, *[F.nullif(F.col(f"`{n}`"), F.lit("")).alias(n) for n in names])
+    return raw.select(*keep, *[F.nullif(trim_space(F.col(f"`{n}`")), F.lit("")).alias(n) for n in names])
 
 
 def field_count(value: Column) -> Column:

@@ -43,6 +43,17 @@ def latest_station_results(records: DataFrame, deliveries: DataFrame) -> DataFra
     return chosen.select("round_no", *KEY_NAMES, "r.poll_no", "r.delivery_id", *[f"r.{c}" for c in COUNT_NAMES])
 
 
+def upsert_station_results(records: DataFrame, deliveries: DataFrame, table: str) -> DataFrame:
+    """Merge records into the station table at ``table`` (made if missing) and
+    return it.  The table keeps each record's time and place in the topic, so
+    replaying old records changes nothing."""
+    spark = records.sparkSession
+    keys = ["round_no", *KEY_NAMES]
+    rows = keyed(record_lines(records, deliveries)).select(*keys, *NEWEST, "delivery_id", *COUNT_NAMES)
+    write_version(upsert_latest(read_current(spark, table), rows, NEWEST, keys), table)
+    return read_current(spark, table).select(*keys, "poll_no", "delivery_id", *COUNT_NAMES)
+
+
 def upsert_latest(current: DataFrame | None, incoming: DataFrame, order: list[str], keys: list[str]) -> DataFrame:
     """Merge ``incoming`` station rows into ``current``: per key the row that
     is greatest by ``order`` wins, so replaying older rows changes nothing."""
@@ -99,7 +110,7 @@ def poll_coverage(records: DataFrame, deliveries: DataFrame) -> DataFrame:
     return out.select(
         "round_no", "poll_no", "department",
         F.coalesce(F.col("stations"), F.lit(0)).alias("stations"),
-        F.col("final_stations"),
+        F.coalesce("final_stations", F.lit(0)).alias("final_stations"),
         basis_points(F.coalesce(F.col("stations"), F.lit(0)), F.col("final_stations")).alias("coverage_bp"),
     )
 
@@ -229,12 +240,7 @@ def topic_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_station_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest counts per station, upserted into a station table."""
-    table = fresh_path(spark, "stations")
-    keys = ["round_no", *KEY_NAMES]
-    order = ["poll_no", "delivery_id"]
-    latest = latest_station_results(_records(spark, data_dir), _deliveries(spark, data_dir))
-    write_version(upsert_latest(read_current(spark, table), latest, order, keys), table)
-    return read_current(spark, table)
+    return upsert_station_results(_records(spark, data_dir), _deliveries(spark, data_dir), fresh_path(spark, "stations"))
 
 
 def poll_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ per-partition group limit before the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions.counts import basis_points, exact_ratio
@@ -412,84 +412,42 @@ def distinct_stations_approx(keyed: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-# Above this many candidates the pairwise correlations are computed from
-# per-line pairs instead of one column per candidate.
-PIVOT_CANDIDATE_LIMIT = 64
-
-
-def _line_shares(lines: DataFrame) -> DataFrame:
-    """Per line and candidate, the share of the lowest slot naming it."""
-    rows = candidate_rows(lines).select(
-        "_line", "slot", *CANDIDATE,
-        F.when((F.col("expressed") > 0) & F.col("votes").isNotNull(), F.col("votes") / F.col("expressed")).alias("share"),
-    )
-    first = rows.groupBy("_line", *CANDIDATE).agg(F.min_by("share", "slot").alias("share"))
-    return first.filter(F.col("share").isNotNull())
-
-
-def _correlations_by_columns(lines: DataFrame, names: list[tuple[str, str | None]]) -> DataFrame:
-    """Every pair's Pearson correlation in one aggregation over one row per
-    line holding each candidate's share (lowest slot naming it)."""
-    per_line = []
-    for i, (sur, given) in enumerate(names):
-        hit = F.get(F.filter(
-            F.col("slots"), lambda e: (e["surname"] == F.lit(sur)) & e["given_name"].eqNullSafe(F.lit(given).cast("string"))
-        ), 0)
-        share = F.when((F.col("expressed") > 0) & hit["votes"].isNotNull(), hit["votes"] / F.col("expressed"))
-        per_line.append(share.alias(f"_s{i}"))
-    aggs = []
-    pairs = []
-    for i in range(len(names)):
-        for j in range(i + 1, len(names)):
-            a, b = F.col(f"_s{i}"), F.col(f"_s{j}")
-            aggs += [F.count(F.when(a.isNotNull() & b.isNotNull(), 1)).alias(f"n_{i}_{j}"),
-                     F.corr(a, b).alias(f"c_{i}_{j}")]
-            pairs.append(F.struct(
-                F.lit(names[i][0]).alias("surname_a"), F.lit(names[i][1]).cast("string").alias("given_name_a"),
-                F.lit(names[j][0]).alias("surname_b"), F.lit(names[j][1]).cast("string").alias("given_name_b"),
-                F.col(f"n_{i}_{j}").alias("stations"), F.col(f"c_{i}_{j}").alias("correlation"),
-            ))
-    if not pairs:
-        return lines.sparkSession.createDataFrame([], CORRELATION_SCHEMA)
-    return lines.select(*per_line).agg(*aggs).select(F.inline(F.array(*pairs)))
-
-
-def _correlations_by_pairs(lines: DataFrame) -> DataFrame:
-    """The same from per-line candidate pairs, for very many candidates; a
-    line yields at most slots*(slots-1)/2 pairs."""
-    shares = _line_shares(lines.withColumn("_line", F.monotonically_increasing_id()))
-    a = shares.select("_line", F.col("surname").alias("surname_a"), F.col("given_name").alias("given_name_a"),
-                      F.col("share").alias("x"))
-    b = shares.select("_line", F.col("surname").alias("surname_b"), F.col("given_name").alias("given_name_b"),
-                      F.col("share").alias("y"))
-    ga, gb = F.col("given_name_a"), F.col("given_name_b")
-    given_less = (ga.isNull() & gb.isNotNull()) | (ga < gb)
-    less = (F.col("surname_a") < F.col("surname_b")) | ((F.col("surname_a") == F.col("surname_b")) & given_less)
-    pairs = a.join(b, "_line").filter(less)
-    return pairs.groupBy("surname_a", "given_name_a", "surname_b", "given_name_b").agg(
-        F.count(F.lit(1)).alias("stations"), F.corr("x", "y").alias("correlation")
-    )
-
-
-CORRELATION_SCHEMA = (
-    "surname_a string, given_name_a string, surname_b string, given_name_b string, "
-    "stations bigint, correlation double"
-)
+def _candidate_pairs(items: Column) -> Column:
+    """Every two elements of an array of candidates, the smaller by (surname,
+    given name) first and a missing given name before all others."""
+    def key(e: Column) -> Column:
+        return F.struct(e["surname"], e["given_name"].isNotNull(), e["given_name"])
+
+    return F.flatten(F.transform(items, lambda a: F.transform(
+        F.filter(items, lambda b: key(a) < key(b)), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+
+
+PAIR = ["surname_a", "given_name_a", "surname_b", "given_name_b"]
 
 
 def share_correlations(lines: DataFrame) -> DataFrame:
     """Pearson correlation of station shares for every unordered pair of
     candidates, over lines where both have a share; ``a`` is the smaller
-    candidate by (surname, given name).  The candidate list is a small
-    aggregate; each pair is then one ``corr`` in a single pass over the lines."""
-    names = sorted(
-        ((r["surname"], r["given_name"]) for r in
-         candidate_rows(lines).select(*CANDIDATE).distinct().limit(PIVOT_CANDIDATE_LIMIT + 1).collect()),
-        key=lambda t: (t[0].encode(), (t[1] is not None, (t[1] or "").encode())),
-    )
-    if len(names) > PIVOT_CANDIDATE_LIMIT:
-        return _correlations_by_pairs(lines)
-    return _correlations_by_columns(lines, names)
+    candidate by (surname, given name).
+
+    Pairs are formed inside each line's slots, where the lowest slot naming a
+    candidate counts.  A pair without a common line has 0 stations, and the
+    correlation is null where either share is constant."""
+    def same(e: Column, o: Column) -> Column:
+        return (e["surname"] == o["surname"]) & e["given_name"].eqNullSafe(o["given_name"])
+
+    slots = F.col("slots")
+    first = F.filter(slots, lambda e, i: e["surname"].isNotNull() & ~F.exists(F.slice(slots, 1, i), lambda o: same(e, o)))
+    shares = F.transform(F.filter(first, lambda e: (F.col("expressed") > 0) & e["votes"].isNotNull()), lambda e: F.struct(
+        e["surname"].alias("surname"), e["given_name"].alias("given_name"), (e["votes"] / F.col("expressed")).alias("share")))
+    named = [F.col(f"{k}.{c}").alias(f"{c}_{k}") for k in "ab" for c in CANDIDATE]
+    both = lines.select(F.inline(_candidate_pairs(shares))).select(*named, F.col("a.share").alias("x"), F.col("b.share").alias("y"))
+    spread = F.stddev_pop("x") * F.stddev_pop("y")
+    found = both.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("stations"), F.try_divide(F.covar_pop("x", "y"), spread).alias("correlation"))
+    listed = candidate_rows(lines).select(*CANDIDATE).distinct().agg(F.collect_list(F.struct(*CANDIDATE)).alias("all"))
+    pairs = listed.select(F.inline(_candidate_pairs(F.col("all")))).select(*named)
+    match = [pairs[c].eqNullSafe(found[c]) for c in PAIR]
+    return pairs.join(found, match, "left").select(*[pairs[c] for c in PAIR], F.coalesce("stations", F.lit(0)).alias("stations"), "correlation")
 
 
 # Jobs over the landed wide tables in ``data_dir``.

@@ -6,6 +6,8 @@ so each can be checked against the table it is applied to.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,9 +73,12 @@ def add_literal_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_null_keys_job(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
-    """Rows with all four codes; the number dropped lands in ``observation``
-    (one is made if none is given) once the result is computed."""
-    return drop_null_keys(wide_table(spark, data_dir, 2), CODES, observation or Observation())
+    """Rows with all four codes; the number dropped is logged, and lands in
+    ``observation`` if one is given."""
+    seen, path = observation or Observation(), fresh_path(spark, "keyed")
+    drop_null_keys(wide_table(spark, data_dir, 2), CODES, seen).write.parquet(path)
+    logging.getLogger(__name__).warning("dropped %d of %d rows without a full key", seen.get["dropped"], seen.get["rows"])
+    return spark.read.parquet(path)
 
 
 def key_concat_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,8 +54,11 @@ def tidy_file(
     its sorted long table; with ``output`` also write it as a CSV folder,
     refusing an existing folder unless ``mode`` says otherwise."""
     long = tidy(read_wide_file(spark, path, layout), layout, round_no, sort=sort)
-    if output:
-        write_csv(long, output, mode=mode, header=header)
+    if not output:
+        return long
+    # Computed once, for the file and for the result.
+    long = long.persist()
+    write_csv(long, output, mode=mode, header=header)
     return long
 
 
@@ -103,14 +106,7 @@ def tidy_rounds(
     """Tidy every round's delivered file and store one long table partitioned
     by ``round_no``.  Only the rounds written are replaced, so rounds can be
     re-run one at a time.  Returns the stored table."""
-    frames = [tidy(read_wide_file(spark, p, layouts[r]), layouts[r], r, sort=False) for r, p in sorted(paths.items())]
-    election = frames[0]
-    for f in frames[1:]:
-        election = election.unionByName(f)
-    (
-        election.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("round_no")
-        .parquet(output)
-    )
+    for r, p in sorted(paths.items()):
+        rows = tidy(read_wide_file(spark, p, layouts[r]), layouts[r], r, sort=False)
+        rows.drop("round_no").write.mode("overwrite").parquet(f"{output}/round_no={r}")
     return spark.read.parquet(output).select(*LONG_COLUMNS)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.layout import LAYOUTS, STATION_COLUMNS, WideLayout, quote
+from tally.session import fresh_path
 from tally.sources.delimited import DELIVERED_DIALECT, read_delimited, source_file, text_schema
 
 
@@ -40,21 +41,20 @@ def land_raw(
     """Land a round's delivered file(s) in ``store``, partitioned by round.
 
     Each row keeps the line's fields as an array at the round's full width
-    and the file name; writing replaces only this round's partition (dynamic
-    partition overwrite), so landing again is idempotent and other rounds are
-    untouched.  Missing folders are created."""
+    and the file name.  Writing replaces this round's partition completely, even
+    by no rows, and no other round's; missing folders are created.  A file name
+    that the delivery log lacks is an error, and the store stays as it was."""
     layout = layout or LAYOUTS[round_no]
     names = [f"_c{i}" for i in range(layout.width)]
     raw = read_delimited(spark, path, text_schema(names), header=True, **DELIVERED_DIALECT)
-    rows = tag_source(raw, deliveries).filter(F.col("round_no") == round_no).select(
-        "round_no", "source_file", F.array(*[quote(n) for n in names]).alias("fields")
-    )
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("round_no")
-        .parquet(store)
+    unlisted = F.raise_error(F.concat(F.lit("not in the delivery log: "), "source_file")).cast("int")
+    rows = tag_source(raw, deliveries).filter(F.coalesce("round_no", unlisted) == round_no).select(
+        "source_file", F.array(*[quote(n) for n in names]).alias("fields")
     )
+    # The rows are computed before the old ones go.
+    checked = fresh_path(spark, "landing")
+    rows.write.parquet(checked)
+    spark.read.parquet(checked).write.mode("overwrite").parquet(f"{store}/round_no={round_no}")
 
 
 def read_landed(spark: SparkSession, store: str) -> DataFrame:

@@ -118,7 +118,7 @@ def test_poll_coverage_matches_python(tables):
         for d in depts:
             n = len({k for k in ks if k[0] == d})
             m = len({k for k in fin if k[0] == d})
-            want[(rnd, poll, d)] = (n, m or None, (20000 * n + m) // (2 * m) if m else None)
+            want[(rnd, poll, d)] = (n, m, (20000 * n + m) // (2 * m) if m else None)
     got = {(r.round_no, r.poll_no, r.department): (r.stations, r.final_stations, r.coverage_bp)
            for r in polls.poll_coverage(recs, dels).collect()}
     assert got == want
