@@ -25,6 +25,7 @@ from tally.llm.text_arrays import shingle_sets, text_slices
 
 LETTERS = 64
 START = 63
+FEATURES = 4
 DECAY = 0.6
 GAPS = [(i, j) for j in range(2, 5) for i in range(1, j)]
 # a-z by place, bytes of other letters in 36 classes, digits as the letters they
@@ -37,12 +38,11 @@ CLASSES[[9, 10, 11, 12, 13, 32]] = 255
 
 
 class ToxicityModel(NamedTuple):
-    """Weights of subsequences, and the calibration of a text's two worst words."""
+    """Weights of subsequences, the last for every word, and the calibration of
+    what ``text_features`` finds in a text, with the bias at its end."""
 
     weights: np.ndarray
-    worst: float
-    second: float
-    bias: float
+    calibration: np.ndarray
 
 
 def letter_stream(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -129,47 +129,60 @@ def parts(word: str) -> set[str]:
     return {word[i : i + n] for n in (4, 5) for i in range(len(word) - n + 1)}
 
 
-def telling_words(words: list[set[str]], toxic: np.ndarray, least: float = 25.0) -> Counter:
-    """Words of toxic texts with a part that hardly occurs in clean ones, and in
-    how many texts each is.  ``least`` is the log-likelihood ratio asked for."""
-    clean = Counter(w for own, bad in zip(words, toxic) if not bad for w in own)
-    clean_parts: Counter = Counter()
-    for word, n in clean.items():
-        for part in parts(word):
-            clean_parts[part] += n
-    found = Counter(p for own, bad in zip(words, toxic) if bad for p in set().union(*[parts(w) for w in own if w not in clean]))
-    bad, good = toxic.sum(), len(toxic) - toxic.sum()
+def telling_words(words: list[set[str]], toxic: np.ndarray, most: float, least: float = 25.0) -> Counter:
+    """Words that mark toxic texts, and in how many of these each is.
+
+    The word and one of its parts must be at most ``most`` times as frequent in
+    clean texts as in toxic ones; ``least`` is the log-likelihood ratio asked of
+    the part."""
+    bad, good = int(toxic.sum()), int(len(toxic) - toxic.sum())
+    if not bad or not good:
+        return Counter()
+    texts, in_texts = (Counter(), Counter()), (Counter(), Counter())
+    for own, label in zip(words, toxic):
+        texts[label].update(own)
+        in_texts[label].update(set().union(*map(parts, own)))
+
+    def tells(a: int, b: int) -> bool:
+        return b / good < most * a / bad
+
     telling = set()
-    for part, a in found.items():
-        b = min(clean_parts[part], good)
+    for part, a in in_texts[1].items():
+        b = in_texts[0][part]
         both = (a + b) / (bad + good)
-        ratio = 2 * (a * np.log(a / bad / both) + (b * np.log(b / good / both) if b else 0))
-        if ratio >= least and b / good < 0.02 * a / bad:
+        if tells(a, b) and 2 * (a * np.log(a / bad / both) + (b * np.log(b / good / both) if b else 0)) >= least:
             telling.add(part)
-    return Counter(w for own, bad in zip(words, toxic) if bad for w in own if w not in clean and parts(w) & telling)
+    return Counter({w: n for w, n in texts[1].items() if tells(n, texts[0][w]) and parts(w) & telling})
+
+
+def toxic_words(words: list[set[str]], toxic: np.ndarray) -> Counter:
+    """Words that hardly occur in clean texts; then, from the toxic texts that
+    have none of these, words that clean texts also hold now and then."""
+    found = telling_words(words, toxic, 0.02)
+    left = [i for i, own in enumerate(words) if not toxic[i] or not own & found.keys()]
+    return found + telling_words([words[i] for i in left], toxic[left], 0.25)
 
 
 def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
-                   sample: int = 1500, landmarks: int = 96, others: int = 20_000) -> ToxicityModel:
+                   sample: int = 1500, landmarks: int = 256, others: int = 20_000) -> ToxicityModel:
     """Fit the machine on about ``sample`` texts of each label (0 and 1), chosen
     by a hash of ``key``; ``others`` bounds the clean words it is trained on.
     Without texts of both labels, every score is the share of toxic texts."""
     known = labelled.filter(F.col(text).isNotNull() & F.col(label).isin(0, 1))
     sizes = {r[label]: r["count"] for r in known.groupBy(label).count().collect()}
-    zero = np.zeros(LETTERS**3, dtype=np.float32)
     rate = (sizes.get(1, 0) + 0.5) / (sum(sizes.values()) + 1)
-    flat = ToxicityModel(zero, 0.0, 0.0, float(np.log(rate / (1 - rate))))
+    flat = ToxicityModel(np.zeros(LETTERS**3 + 1, dtype=np.float32), np.append(np.zeros(FEATURES), np.log(rate / (1 - rate))))
     if len(sizes) < 2:
         return flat
     share = F.when(F.col(label) == 1, sample * 1_000_000 // sizes[1]).otherwise(sample * 1_000_000 // sizes[0])
     rows = known.filter(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share).select(F.lower(text).alias("t"), F.col(label).alias("y")).orderBy(F.xxhash64(key)).collect()
     texts, toxic = different_texts([r["t"] for r in rows], [r["y"] for r in rows])
     words = [{"".join(c for c in w if c.isalpha()) for w in t.split()} - {""} for t in texts]
-    hits = telling_words(words, toxic)
+    hits = toxic_words(words, toxic)
     if not hits:
         return flat
     bad = [w for w, _ in hits.most_common(3000)]
-    usual = Counter(w for own, y in zip(words, toxic) if not y for w in own)
+    usual = Counter(w for own, y in zip(words, toxic) if not y for w in own - hits.keys())
     close = {p for w in bad[:200] for p in parts(w)}
     ordered = sorted(usual, key=lambda w: (-len(parts(w) & close), -usual[w], w))[: others // 2] + [w for w, _ in usual.most_common(others // 2)]
     good = list(dict.fromkeys(ordered))
@@ -183,30 +196,35 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
     y = np.where(np.arange(len(kernel)) < len(bad), 1.0, -1.0)
     machine = newton(kernel @ root, y, balanced(y) / len(y), 1e-4, hinge=True)
     weights = ((root @ machine[:-1]) @ tables).astype(np.float32)
-    # The bias goes to each word's start mark: a word scores above 0 if it looks toxic.
-    features = text_features(pa.array(texts, pa.string()), weights, machine[-1])
+    weights = np.append(weights, np.float32(machine[-1]))
+    features = text_features(pa.array(texts, pa.string()), weights)
     y = np.where(toxic == 1, 1.0, -1.0)
     prior = np.where(y > 0, rate / max((y > 0).mean(), 1e-9), (1 - rate) / max((y < 0).mean(), 1e-9))
-    worst, second, bias = newton(features, y, prior, 0.05, hinge=False)
-    return ToxicityModel(np.append(weights, np.float32(machine[-1])), float(worst), float(second), float(bias))
+    return ToxicityModel(weights, newton(features, y, prior, 0.05, hinge=False))
+
 
+def text_features(column: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """The scores of each text's two worst words, at most 2 each, and how many of
+    its words look toxic: as a share and as a number, both as logarithms.
 
-def text_features(column: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
-    """The two worst words' scores of each text, at most 2 each."""
-    out = [np.zeros((0, 2))]
+    A long text holds a suspicious word or two by chance, a short one does not."""
+    out = [np.zeros((0, FEATURES))]
     for _, offsets, data in text_slices(column):
         stream, marks, first = letter_stream(offsets, data)
-        out.append(two_worst(np.minimum(word_scores(stream, marks, weights) + bias + 1, 2), first))
+        scores = np.minimum(word_scores(stream, marks, weights[:-1]) + float(weights[-1]) + 1, 2)
+        total = np.concatenate([[0], np.cumsum(np.clip(scores - 0.5, 0, 1))])
+        hits = total[first[1:]] - total[first[:-1]]
+        share = np.log((hits + 0.3) / (np.diff(first) + 30)) / 2
+        out.append(np.column_stack([two_worst(scores, first), share, np.log1p(hits)]))
     return np.concatenate(out)
 
 
 def scored(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     """The probability of each text to be labelled toxic."""
-    weights, worst, second, bias = model.value
+    weights, calibration = model.value
     for batch in batches:
-        x = text_features(batch.column(1), weights[:-1], float(weights[-1])) if len(weights) > LETTERS**3 else np.zeros((batch.num_rows, 2))
-        p = 1 / (1 + np.exp(-(x @ np.array([worst, second]) + bias)))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(p)], ["doc_id", "score"])
+        odds = text_features(batch.column(1), weights) @ calibration[:-1] + calibration[-1]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-odds)))], ["doc_id", "score"])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
