@@ -26,12 +26,14 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*
 RAW = {"script", "style", "title", "textarea", "template", "noscript", "iframe", "svg", "select", "object"}
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID = set("area base col embed hr img input link meta param source track wbr".split())
-OUTSIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "fieldset"}
+APART = {"nav", "footer", "aside"}
+OUTSIDE = {"form", "menu", "dialog", "button", "fieldset"}
 INSIDE = {"article", "main"}
 CLOSED_BY_NEXT = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
-# Words in class, id and role attributes that name parts other than the article.
+# Words in class, id and role attributes that name parts other than the article;
+# "has-sidebar" and the like tell of a whole layout.
 NAMED_OUTSIDE = re.compile(
-    r"(?:^|[^a-z])(?:ads?|adverts?|advertisements?|banners?|breadcrumbs?|comments?|consent|cookies?|dialog|disqus|footers?|forms?|gdpr|masthead|menus?|modal|"
+    r"(?:^|[^a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|adverts?|advertisements?|banners?|breadcrumbs?|comments?|consent|cookies?|dialog|disqus|footers?|forms?|gdpr|masthead|menus?|modal|"
     r"nav|navbar|navigation|newsletters?|notices?|pager|pagination|popups?|promos?|related|replies|respond|search|shar(?:e|ing)|sidebars?|signup|social|"
     r"sponsor(?:ed|s)?|subscribe|toolbar|topbar|widgets?)(?=$|[^a-z])", re.I)
 NAMES = re.compile(r"""(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -41,6 +43,17 @@ NEAR = 3.0
 DEFAULT = np.array([1.0, -4.0, 1.0, 0.5, 0.5, -1.0, -0.5])
 
 
+class Place(NamedTuple):
+    """What the ancestors of a block are: whether it is in an article and in a
+    navigation, aside or footer; its elements that look like boilerplate, and how
+    many of these are not within the innermost article."""
+
+    inside: bool = False
+    apart: bool = False
+    boxes: tuple[int, ...] = ()
+    around: int = 0
+
+
 class Block(NamedTuple):
     """A run of text, its place in the tree and what its ancestors say: 1 for
     content, -1 for boilerplate, 0 if neither."""
@@ -52,10 +65,37 @@ class Block(NamedTuple):
     linked: int
 
 
+def wrappers(row: list[Block], places: list[Place]) -> set[int]:
+    """Elements that look like boilerplate but hold what the page is about.
+
+    These are the ones around the articles that stand in the fewest of them; on
+    a page without articles, those with three quarters of its text."""
+    plain = [b.tag not in HEADINGS and 2 * b.linked <= len(b.text) for b in row]
+    own = [(not t, len(p.boxes), p.boxes) for t, p in zip(plain, places) if p.inside and not p.apart and len(p.boxes) == p.around]
+    if own:
+        least = min(own)[:2]
+        return {n for *rank, boxes in own if tuple(rank) == least for n in boxes}
+    held: dict[int, list[int]] = {}
+    total = 0
+    for block, text, place in zip(row, plain, places):
+        if text and not place.apart:
+            total += len(block.text)
+            for n in place.boxes:
+                held.setdefault(n, []).append(len(block.text))
+    return {n for n, sizes in held.items() if len(sizes) > 1 and 4 * sum(sizes) >= 3 * total}
+
+
+def with_hints(row: list[Block], places: list[Place]) -> list[Block]:
+    """The blocks with what their places say."""
+    fine = wrappers(row, places) if any(p.boxes for p in places) else set()
+    return [b._replace(hint=-1 if p.apart or not fine.issuperset(p.boxes) else int(p.inside)) for b, p in zip(row, places)]
+
+
 def blocks(page: str) -> list[Block]:
     """Cut a page into blocks: text between tags that are not inline."""
     out: list[Block] = []
-    stack: list[tuple[str, int, int]] = [("", 0, 0)]
+    places: list[Place] = []
+    stack: list[tuple[str, int, Place]] = [("", 0, Place())]
     pieces: list[str] = []
     linked = links = at = number = 0
 
@@ -63,7 +103,8 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            out.append(Block(text, tuple(s[1] for s in stack), stack[-1][0], stack[-1][2], linked))
+            out.append(Block(text, tuple(s[1] for s in stack), stack[-1][0], 0, linked))
+            places.append(stack[-1][2])
         pieces.clear()
         linked = 0
 
@@ -79,7 +120,7 @@ def blocks(page: str) -> list[Block]:
         read(page[at : found.start()] if found else page[at:])
         if not found:
             close()
-            return out
+            return with_hints(out, places)
         at = found.end()
         ending, name, rest = found[1], (found[2] or "").lower(), found[3]
         if not name:
@@ -92,7 +133,7 @@ def blocks(page: str) -> list[Block]:
             pieces.append(" ")
             continue
         named = bool(rest) and not ending and name not in VOID and any(NAMED_OUTSIDE.search(v) for v in NAMES.findall(rest))
-        if name in INLINE and not named:
+        if name in INLINE and not named and stack[-1][0] != name:
             links = max(links + (-1 if ending else 1), 0) if name == "a" else links
             continue
         close()
@@ -107,14 +148,14 @@ def blocks(page: str) -> list[Block]:
         while stack[-1][0] == "p" or stack[-1][0] == name and name in CLOSED_BY_NEXT:
             stack.pop()
         number += 1
-        hint = stack[-1][2]
-        if hint >= 0:
-            hidden = bool(rest) and HIDDEN.search(rest)
-            if name in OUTSIDE or named and name not in {"body", "html"} or hidden or name == "header" and hint == 0:
-                hint = -1
-            elif name in INSIDE:
-                hint = 1
-        stack.append((name, number, hint))
+        place = stack[-1][2]
+        if name in APART:
+            place = place._replace(apart=True)
+        elif name in OUTSIDE or named and name not in {"body", "html"} or rest and HIDDEN.search(rest) or name == "header" and not place.inside:
+            place = place._replace(boxes=(*place.boxes, number))
+        if name in INSIDE:
+            place = place._replace(inside=True, around=len(place.boxes))
+        stack.append((name, number, place))
 
 
 def traits(row: list[Block]) -> np.ndarray:

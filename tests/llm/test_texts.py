@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from tally.llm.language import identify_languages, learn_languages
-from tally.llm.main_text import extract_main_text, learn_blocks, minimum_cut
+from tally.llm.main_text import blocks, extract_main_text, learn_blocks, minimum_cut
 from tally.llm.packing import pack_documents
 from tally.llm.piece_tokens import piece_tokens
 from tally.llm.quality import learn_quality, rate_documents
@@ -136,6 +136,30 @@ def test_main_text_of_pages(spark):
     assert got[0] == (0, text, len(text)) and got[1:3] == [(1, "", 0), (2, "", 0)] and (3, "", 0) in got
 
 
+STORY = "<h1>Head</h1><p>First part of the story, with words.</p><p>Second part of it, with more words.</p>"
+
+
+@pytest.mark.parametrize("page", [
+    "<form action=/><nav><a href=/>Home</a></nav><article>{}</article></form>",
+    "<form action=/><nav><a href=/>Home</a></nav><div>{}</div></form><div>2020</div>",
+    "<div class='layout has-sidebar'><article>{}</article><aside>Read also</aside></div>",
+    "<main><div class='post-comments-open'><article>{}</article></div></main>",
+    "<article class='post category-social'>{}</article>",
+    "<article>{}<section class=comments><article>Nice one, I liked it.</article></section></article>",
+    "<div class=dialog><main>{}<div class=ad>Buy this, it is good.</div></main></div>",
+    "<aside><article>Another story, cut short.</article></aside><article>{}</article>",
+])
+def test_wrappers_of_an_article_are_not_boilerplate(page):
+    told = {b.text: b.hint for b in blocks(page.format(STORY))}
+    story = [told.pop(b.text) for b in blocks(STORY)]
+    assert min(story) >= 0 and all(hint == -1 or text == "2020" for text, hint in told.items())
+
+
+def test_text_after_a_named_inline_element_is_kept():
+    page = "<article><p>Before <span class=share><span>Send</span> it</span> and after.</p></article>"
+    assert [b.text for b in blocks(page) if b.hint == 1] == ["Before", "and after."]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_minimum_cut_is_the_best_labelling(seed):
     draw = random.Random(seed)
