@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 from tally.llm.fitting import balanced, newton
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|<[!?][^>]*>""", re.S)
-RAW = {"script", "style", "title", "textarea", "template", "noscript", "iframe", "svg", "select", "object"}
+# Left open, the first run to the end of the page; of the others only the tag is skipped.
+RAW = {"script", "style", "title", "textarea"}
+SKIPPED = {"template", "noscript", "iframe", "svg", "select", "object"}
+CLOSED = re.compile(r"""(?:^|[\s"']|\s[^\s=]+)/\s*\Z""")
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID = set("area base col embed hr img input link meta param source track wbr".split())
 APART = {"nav", "footer", "aside"}
@@ -91,12 +94,25 @@ def with_hints(row: list[Block], places: list[Place]) -> list[Block]:
     return [b._replace(hint=-1 if p.apart or not fine.issuperset(p.boxes) else int(p.inside)) for b, p in zip(row, places)]
 
 
+def ends(page: str, name: str) -> dict[int, int]:
+    """Where each element of this name ends, by the end of its start tag."""
+    found, opened = {}, []
+    for tag in re.finditer(rf"""<!--.*?-->|<(script|style)\b.*?</\1\s*>|<(/?){name}(?=[\s/>])((?:"[^"]*"|'[^']*'|[^>"'])*+)>""", page, re.S | re.I):
+        if tag[2]:
+            if opened:
+                found[opened.pop()] = tag.end()
+        elif tag[2] is not None and not CLOSED.search(tag[3]):
+            opened.append(tag.end())
+    return found
+
+
 def blocks(page: str) -> list[Block]:
     """Cut a page into blocks: text between tags that are not inline."""
     out: list[Block] = []
     places: list[Place] = []
     stack: list[tuple[str, int, Place]] = [("", 0, Place())]
     pieces: list[str] = []
+    skips: dict[str, dict[int, int]] = {}
     linked = links = at = number = 0
 
     def close() -> None:
@@ -126,8 +142,14 @@ def blocks(page: str) -> list[Block]:
         if not name:
             continue
         if name in RAW and not ending:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            if not CLOSED.search(rest):
+                end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
+                at = end.end() if end else len(page)
+            continue
+        if name in SKIPPED and not ending:
+            if name not in skips:
+                skips[name] = ends(page, name)
+            at = skips[name].get(at, at)
             continue
         if name == "br":
             pieces.append(" ")

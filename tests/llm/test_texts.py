@@ -160,6 +160,20 @@ def test_text_after_a_named_inline_element_is_kept():
     assert [b.text for b in blocks(page) if b.hint == 1] == ["Before", "and after."]
 
 
+@pytest.mark.parametrize("page, texts", [
+    ("<p>One <svg width='9'/> two</p><p>three</p><svg><text>no</text></svg><p>four</p>", ["One two", "three", "four"]),
+    ("<p>One</p><svg/><p>two</p>", ["One", "two"]),
+    ("<p>One</p><object data=x><p>two</p>", ["One", "two"]),
+    ("<p>One</p><select><p>two</p><select><option>no</select><p>three</p>", ["One", "two", "three"]),
+    ("<p>One</p><object><object>no</object>no</object><p>two</p>", ["One", "two"]),
+    ("<p>One</p><script src='x'/><p>two</p>", ["One", "two"]),
+    ("<p>One</p><script src=/x/>no</script><p>two</p>", ["One", "two"]),
+    ("<p>One</p><script>no <p>no</p>", ["One"]),
+])
+def test_only_what_an_element_holds_is_skipped(page, texts):
+    assert [b.text for b in blocks(page)] == texts
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_minimum_cut_is_the_best_labelling(seed):
     draw = random.Random(seed)
