@@ -42,8 +42,12 @@ NAMED_OUTSIDE = re.compile(
 NAMES = re.compile(r"""(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=$|[\s=])|display\s*:\s*none""", re.I)
 HEADINGS = {f"h{i}" for i in range(1, 7)}
-NEAR = 3.0
-DEFAULT = np.array([1.0, -4.0, 1.0, 0.5, 0.5, -1.0, -0.5])
+NEAR = 1.5
+# What the ancestors say weighs more than prose, as comments and adverts can read
+# like an article, but less than links, which no markup turns into one.
+HINT = 3.0
+LEAST, MOST = -6.0, 2.0
+DEFAULT = np.array([1.0, -6.0, 1.0, 0.5, -0.5])
 
 
 class Place(NamedTuple):
@@ -181,10 +185,12 @@ def blocks(page: str) -> list[Block]:
 
 
 def traits(row: list[Block]) -> np.ndarray:
-    """What the classifier sees of each block; not what its ancestors are."""
+    """What the classifier sees of each block's text.  Tags are left out, as on
+    pages of one make they tell all and would be wrong on the others; only a
+    heading may be a link, which often leads to its own page."""
     return np.array([
-        (min(len(b.text), 400) / 200, min(b.linked / len(b.text), 1.0), b.text[-1] in ".!?:…\"'", min(b.text.count(" "), 40) / 20,
-         b.tag in HEADINGS or b.tag == "p", b.tag in {"li", "td", "th", "option"}) for b in row], dtype=np.float64).reshape(-1, 6)
+        (min(len(b.text), 400) / 200, 0.0 if b.tag in HEADINGS else min(b.linked / len(b.text), 1.0), b.text[-1] in ".!?:…\"'", min(b.text.count(" "), 40) / 20)
+        for b in row], dtype=np.float64).reshape(-1, 4)
 
 
 def minimum_cut(gain: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -258,8 +264,8 @@ def main_text(page: str, weights: np.ndarray) -> str:
     row = blocks(page)
     if not row:
         return ""
-    own = np.clip(traits(row) @ weights[:-1] + weights[-1], -3, 3)
-    chosen = minimum_cut([o + 8 * b.hint for o, b in zip(own.tolist(), row)], smoothness(row))
+    own = np.clip(traits(row) @ weights[:-1] + weights[-1], LEAST, MOST)
+    chosen = minimum_cut([o + HINT * b.hint for o, b in zip(own.tolist(), row)], smoothness(row))
     return "\n".join(b.text for b, c in zip(row, chosen) if c)
 
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from tally.llm.language import identify_languages, learn_languages
-from tally.llm.main_text import blocks, extract_main_text, learn_blocks, minimum_cut
+from tally.llm.main_text import DEFAULT, blocks, extract_main_text, learn_blocks, main_text, minimum_cut
 from tally.llm.packing import pack_documents
 from tally.llm.piece_tokens import piece_tokens
 from tally.llm.quality import learn_quality, rate_documents
@@ -174,6 +174,16 @@ def test_only_what_an_element_holds_is_skipped(page, texts):
     assert [b.text for b in blocks(page)] == texts
 
 
+def test_text_and_neighbours_can_overrule_the_markup():
+    advert = "<div><a href=/shop>Buy shoes at the shop</a></div>"
+    page = f"<article><h1><a href=/1>Head</a></h1><p>First part of the story, with <a href=/2>a link</a>.</p>{advert}<ul><li>two eggs</li></ul><div>The last part of it.</div></article>"
+    assert main_text(page, DEFAULT).split("\n") == ["Head", "First part of the story, with a link.", "two eggs", "The last part of it."]
+    # A sentence that is mostly a link is kept for what stands around it.
+    story, source = "<p>A part of the story, with words.</p>", "<p>See <a href=/3>the long report of last year</a> too.</p>"
+    assert main_text(f"<article>{source}</article>", DEFAULT) == ""
+    assert main_text(f"<article>{story}{source}{story}</article>", DEFAULT).count("\n") == 2
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_minimum_cut_is_the_best_labelling(seed):
     draw = random.Random(seed)
