@@ -10,6 +10,7 @@ what stands before it allows.
 
 from __future__ import annotations
 
+import codecs
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -39,7 +40,6 @@ class Vocabulary(NamedTuple):
     join_keys: np.ndarray
     joins: np.ndarray
     byte_ids: np.ndarray
-    words: list[bytes]
 
 
 def merged(word: str, rank: dict[str, int], below: int) -> list[str]:
@@ -79,13 +79,22 @@ def read_vocabulary(path: str) -> Vocabulary:
     pairs = {(place[p[:k]], place[p[k:]]): place[p] for p in pieces for k in range(1, len(p)) if p[:k] in place and p[k:] in place}
     keys = np.array([a << 20 | b for a, b in pairs], dtype=np.int64)
     order = np.argsort(keys)
-    words = [b""] * len(names)
-    for i, name in enumerate(names):
-        words[i] = bytes([int(name[3:5], 16)]) if model.is_byte(i) else b"" if model.is_control(i) else name.replace(SPACE, " ").encode()
     return Vocabulary(
         pieces, np.array([i for i in kept], dtype=np.int64),
         np.array([place[split[p][0]] for p in pieces]), np.array([place[split[p][-1]] for p in pieces]),
-        keys[order], np.array(list(pairs.values()), dtype=np.int64)[order], byte_ids, words)
+        keys[order], np.array(list(pairs.values()), dtype=np.int64)[order], byte_ids)
+
+
+def read_words(path: str) -> tuple[list[bytes], list[bool]]:
+    """What each id of a SentencePiece model stands for, and whether it is a piece
+    that starts with a space."""
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+    words = [bytes([int(name[3:5], 16)]) if model.is_byte(i) else b"" if model.is_control(i) else model.decode([i]).encode() if model.is_unknown(i)
+             else name.replace(SPACE, " ").encode() for i, name in enumerate(names)]
+    return words, [name.startswith(SPACE) for name in names]
 
 
 class PieceIndex:
@@ -251,39 +260,77 @@ class PieceIndex:
                 size, begin = 0, i + 1
         return [b"".join([self.known[w] for w in r]) for r in rows]
 
-    def decode(self, ids: bytes) -> str:
-        """The text of the given ids, without the space put before it."""
-        words = self.v.words
-        return b"".join([words[i] for i in np.frombuffer(ids, dtype="<u4").tolist()])[1:].decode(errors="replace")
-
 
-def tokenized(batches: Iterator[pa.RecordBatch], vocabulary, with_ids: bool) -> Iterator[pa.RecordBatch]:
+def tokenized(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.RecordBatch]:
     index = PieceIndex.shared(vocabulary.value)
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
             encoded = index.encode([t or "" for t in part.column(1).to_pylist()])
-            columns = [part.column(0), pa.array([len(e) // 4 for e in encoded], pa.int64()), pa.array([zlib.crc32(e) for e in encoded], pa.int64()),
-                       pa.array([zlib.crc32(index.decode(e).encode()) for e in encoded], pa.int64())]
-            names = ["doc_id", "n_tokens", "ids_crc32", "decoded_crc32"]
-            if with_ids:
-                ends = np.cumsum([0, *[len(e) // 4 for e in encoded]]).astype(np.int32)
-                columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), dtype="<u4").astype(np.int32))))
-                names.append("ids")
-            yield pa.RecordBatch.from_arrays(columns, names)
-
-
-def piece_tokens(documents: DataFrame, model: str, id_column: str = "doc_id", text_column: str = "text", with_ids: bool = True) -> DataFrame:
-    """Encode every whole text with the SentencePiece model file ``model``.
+            ends = np.cumsum([0, *[len(e) // 4 for e in encoded]]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), dtype="<u4").astype(np.int32)))
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(np.diff(ends), pa.int64()), pa.array([zlib.crc32(e) for e in encoded], pa.int64()), ids],
+                ["doc_id", "n_tokens", "ids_crc32", "ids"])
+
+
+def each_byte(error: UnicodeDecodeError) -> tuple[str, int]:
+    """One mark for each byte that is not part of a character."""
+    return "\ufffd" * (error.end - error.start), error.end
+
+
+def joined_words(ids: pa.ListArray, words: pa.LargeBinaryArray, spaced: np.ndarray) -> pa.StringArray:
+    """The text of each list of ids, without the space put before its first piece."""
+    codecs.register_error("each_byte", each_byte)
+    texts: list[str | None] = []
+    for at in range(0, len(ids), 1000):
+        part = ids.slice(at, 1000)
+        flat = part.flatten()
+        _, ends, data = words.take(flat).buffers()
+        ends = np.frombuffer(ends, dtype=np.int64) if len(flat) else np.zeros(1, np.int64)
+        data = memoryview(data or b"")
+        own = flat.fill_null(0).to_numpy()
+        start = 0
+        for count in part.value_lengths().to_pylist():
+            if count is None:
+                texts.append(None)
+                continue
+            first, stop = start, start + count
+            while first < stop and ends[first] == ends[first + 1]:
+                first += 1
+            begin = ends[first] + (first < stop and spaced[own[first]])
+            texts.append(str(data[begin : ends[stop]], "utf-8", "each_byte"))
+            start = stop
+    return pa.array(texts, pa.string())
+
+
+def decode_pieces(table: DataFrame, model: str, ids_column: str = "ids", text_column: str = "decoded") -> DataFrame:
+    """Add the text that a column of ids stands for in the SentencePiece model file
+    ``model``, as the library decodes it.
+
+    Null ids have a null text, and a null among ids adds nothing.  An id that the
+    model does not have is an error."""
+    shared = table.sparkSession.sparkContext.broadcast(read_words(model))
+
+    def decoded(ids: pa.Array) -> pa.Array:
+        words, spaced = shared.value
+        return joined_words(ids, pa.array(words, pa.large_binary()), np.array(spaced))
+
+    return table.withColumn(text_column, F.arrow_udf(decoded, "string")(F.col(ids_column).cast("array<int>")))
+
+
+def piece_tokens(documents: DataFrame, model: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Encode every whole text with the SentencePiece model file ``model``, and
+    decode it again.
 
     Returns ``doc_id``, ``n_tokens``, ``ids_crc32`` (of the ids as little-endian
     unsigned 32-bit numbers), ``decoded_crc32`` (of the UTF-8 text that the ids
-    decode to) and, if asked for, the ``ids``.
+    decode to), the ``ids`` and that text as ``decoded``.
 
     A null or empty text has no tokens.  The space mark U+2581 in a text counts
     as a space.  Repeated rows are all returned, an empty table gives an empty
     result, and other columns are not read."""
     shared = documents.sparkSession.sparkContext.broadcast(tuple(read_vocabulary(model)))
     rows = documents.select(F.col(id_column).cast("bigint"), F.col(text_column).cast("string"))
-    schema = "doc_id bigint, n_tokens bigint, ids_crc32 bigint, decoded_crc32 bigint" + (", ids array<int>" if with_ids else "")
-    return rows.mapInArrow(partial(tokenized, vocabulary=shared, with_ids=with_ids), schema)
+    encoded = rows.mapInArrow(partial(tokenized, vocabulary=shared), "doc_id bigint, n_tokens bigint, ids_crc32 bigint, ids array<int>")
+    return decode_pieces(encoded, model).select("doc_id", "n_tokens", "ids_crc32", F.crc32("decoded").alias("decoded_crc32"), "ids", "decoded")

@@ -95,6 +95,6 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SentencePiece tokens of each document: their number, and checksums of the
-    ids and of the text that they decode to."""
-    return piece_tokens(load_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), with_ids=False)
+    """SentencePiece tokens of each document and the text that they decode to,
+    with checksums of both."""
+    return piece_tokens(load_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))

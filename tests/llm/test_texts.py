@@ -13,10 +13,12 @@ import pytest
 from tally.llm.language import identify_languages, learn_languages
 from tally.llm.main_text import DEFAULT, blocks, extract_main_text, learn_blocks, main_text, minimum_cut
 from tally.llm.packing import pack_documents
-from tally.llm.piece_tokens import piece_tokens
+from tally.llm.piece_tokens import decode_pieces, piece_tokens
 from tally.llm.quality import learn_quality, rate_documents
+from tally.llm.queries import document_pieces
 from tally.llm.shards import balanced_shards
 from tally.llm.toxicity import learn_toxicity, score_toxicity
+from tally.sources.tables import load_table
 
 ODD = [None, "", " ", "a", "  two  spaces ", "x\ny", "é漢🙂 ß", "it's 1234 <|endoftext|> !!!", "word " * 5000, "a\x1cb"]
 SYLLABLES = {"aa": "the and ing tion er ly".split(), "bb": "der und ung keit sch ein".split(), "cc": "que los ción ado mente ar".split()}
@@ -123,6 +125,26 @@ def test_pieces_equal_the_library(spark):
         assert r.decoded_crc32 == zlib.crc32(text.encode())
 
 
+def test_ids_decode_as_in_the_library(spark):
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    draw = random.Random(5)
+    rows = [[], [0], [1, 0], [35, 35], [1, 233, 190, 2], *[[draw.randrange(draw.choice([300, model.get_piece_size()])) for _ in range(12)] for _ in range(1200)]]
+    table = spark.createDataFrame([*enumerate(rows), (-1, None)], "n long, pieces array<int>")
+    got = {r.n: r.text for r in decode_pieces(table, path, "pieces", "text").collect()}
+    assert got.pop(-1) is None
+    assert [got[i] for i in range(len(rows))] == [model.decode(r) for r in rows]
+
+
+def test_documents_come_with_their_pieces(spark, data_root):
+    rows = document_pieces(spark, os.path.join(data_root, "sf0.001")).collect()
+    texts = {r.doc_id: r.text for r in load_table(spark, os.path.join(data_root, "sf0.001"), "documents").collect()}
+    assert len(rows) == len(texts)
+    assert all(len(r.ids) == r.n_tokens and r.decoded == (texts[r.doc_id] or "").replace("▁", " ") for r in rows)
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href=/>Home</a></nav>
 <div class="cookie-notice">We use cookies.</div><article><h1>A &amp; B</h1><p>First   <b>part</b><br>of it.<p>Second one, with words.</p>
 <aside>Read also</aside></article><div id="comments"><p>Nice article, I liked it.</p></div><form>Name <input></form><footer>&copy; me</footer></body></html>"""
