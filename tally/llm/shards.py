@@ -37,7 +37,7 @@ def cuts(atoms: DataFrame, keys: list[str], nodes: list[tuple[int, int]], slack:
     key = F.element_at(F.array(*keys), (pick(dims, F.col("node")) + 1).cast("int"))
     active = atoms.filter(pick([b - a for a, b in nodes], F.col("node")) > 1).select("node", key.alias("key"), "bytes")
     low, before = [0] * len(nodes), [0] * len(nodes)
-    for bits in range(KEY_BITS - RANGE_BITS, -1, -RANGE_BITS):
+    for bits in range(KEY_BITS - RANGE_BITS, -RANGE_BITS, -RANGE_BITS):
         bits = max(bits, 0)
         inside = active.withColumn("part", F.shiftright(F.col("key") - pick(low, F.col("node")), bits)).filter(F.col("part").between(0, (1 << RANGE_BITS) - 1))
         sums = inside.groupBy("node", "part").agg(F.sum("bytes").alias("bytes"))

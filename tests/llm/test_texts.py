@@ -235,3 +235,10 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert all(len(h) == 1 for h in homes.values())
     assert balanced_shards(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+@pytest.mark.parametrize("copies", [5000, 6000])
+def test_shards_are_even_where_a_large_group_is_cut(spark, copies):
+    texts = spark.range(20_000).selectExpr("id doc_id", f"if(id < {copies}, repeat('same ', 20), concat(repeat('own ', 23), 10000000 + id)) text")
+    sizes = [r["bytes"] for r in balanced_shards(texts, shards=5).groupBy("shard").agg({"size": "sum"}).withColumnRenamed("sum(size)", "bytes").collect()]
+    assert len(sizes) == 5 and max(sizes) < 1.05 * min(sizes)
