@@ -1,6 +1,7 @@
 """Language identification with bit-sliced Bloom filters of n-grams.
 
-All languages share one table of bit masks, one bit a language.  An n-gram sets
+All languages share one table of bit masks, one bit a language and one 64-bit
+word a place for every 64 languages.  An n-gram sets
 its languages' bits at a few hashed places; the bitwise AND of these places
 returns every language that contains it, in one look-up.  A text's language is
 the one with the most such n-grams, after taking off those expected by chance.
@@ -31,8 +32,8 @@ OWN_SHARE = 0.3
 
 
 class LanguageFilters(NamedTuple):
-    """Languages in the order of their bits, the mask at each place, and each
-    language's share of false positives."""
+    """Languages in the order of their bits, the masks at each place (a row for
+    every 64 languages), and each language's share of false positives."""
 
     languages: list[str]
     masks: np.ndarray
@@ -71,18 +72,14 @@ def learn_languages(labelled: DataFrame, text: str = "text", language: str = "la
                     sample: int = 4000, per_language: int = 16_384) -> LanguageFilters:
     """Filters from texts of known language: of about ``sample`` texts of each
     language, chosen by a hash of ``key``, the ``per_language`` most frequent
-    n-grams.  At most 64 languages."""
+    n-grams."""
     known = labelled.filter(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
         F.col(language).cast("string").alias("lang"), F.col(text).cast("string").alias("text"), F.xxhash64(F.col(key)).alias("h"))
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(65).collect()}
-    if len(sizes) > 64:
-        raise ValueError("more than 64 languages")
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     languages = sorted(sizes, key=lambda x: (-sizes[x], x))
-    masks = np.zeros(1 << SLOT_BITS, dtype=np.uint64)
+    masks = np.zeros((-(-len(languages) // 64), 1 << SLOT_BITS), dtype=np.uint64)
     if languages:
-        share = F.lit(0)
-        for name, n in sizes.items():
-            share = F.when(F.col("lang") == name, min(1_000_000, sample * 1_000_000 // n)).otherwise(share)
+        share = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, min(1_000_000, sample * 1_000_000 // n))])[F.col("lang")]
         chosen = known.filter(F.pmod("h", F.lit(1_000_000)) < share).select("lang", framed(F.col("text")))
         counts = chosen.mapInArrow(counted, "lang string, gram bigint, n bigint").filter(F.col("gram") != BLANK).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
         totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
@@ -90,10 +87,11 @@ def learn_languages(labelled: DataFrame, text: str = "text", language: str = "la
         own = rates.withColumn("most", F.max("rate").over(Window.partitionBy("gram"))).filter(F.col("rate") >= OWN_SHARE * F.col("most"))
         first = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("rate"), "gram"))
         table = own.withColumn("first", first).filter(F.col("first") <= per_language).select("lang", "gram").toPandas()
+        own_grams = {name: part.to_numpy() for name, part in table.groupby("lang")["gram"]}
         for bit, name in enumerate(languages):
-            for at in places(table["gram"][table["lang"] == name].to_numpy()):
-                masks[at] |= np.uint64(1 << bit)
-    filled = np.array([((masks >> np.uint64(b)) & np.uint64(1)).mean() for b in range(len(languages))])
+            for at in places(own_grams.get(name, np.zeros(0, np.int64))):
+                masks[bit // 64, at] |= np.uint64(1 << bit % 64)
+    filled = np.array([((masks[b // 64] >> np.uint64(b % 64)) & np.uint64(1)).mean() for b in range(len(languages))])
     return LanguageFilters(languages, masks, filled**HASHES)
 
 
@@ -109,9 +107,11 @@ def predicted(batches: Iterator[pa.RecordBatch], filters) -> Iterator[pa.RecordB
             if len(data) < WIDTH or not languages:
                 continue
             codes = grams(data)
-            found = np.bitwise_and.reduce([masks[at] for at in places(codes)])
+            spots = places(codes)
+            found = [np.bitwise_and.reduce([word[at] for at in spots]) for word in masks]
             real = codes != BLANK
-            found[~real] = 0
+            for word in found:
+                word[~real] = 0
             start = np.minimum(offsets[:-1], len(codes))
             stop = np.clip(offsets[1:] - WIDTH + 1, start, len(codes))
 
@@ -120,7 +120,7 @@ def predicted(batches: Iterator[pa.RecordBatch], filters) -> Iterator[pa.RecordB
                 return total[stop] - total[start]
 
             n = within(real)
-            hits = np.stack([within((found >> np.uint64(b)) & np.uint64(1)) for b in range(len(languages))], axis=1)
+            hits = np.stack([within((found[b // 64] >> np.uint64(b % 64)) & np.uint64(1)) for b in range(len(languages))], axis=1)
             hits = np.maximum(hits - n[:, None] * chance, 0) / (1 - chance)
             best[rows] = hits.argmax(axis=1)
             score[rows] = hits.max(axis=1) / np.maximum(hits.sum(axis=1), 1e-9)

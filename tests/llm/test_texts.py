@@ -40,6 +40,14 @@ def test_languages_of_held_out_texts(spark):
     assert identify_languages(odd, learn_languages(table.limit(0))).count() == 5
 
 
+def test_more_than_64_languages(spark):
+    names = [f"l{i:02}" for i in range(70)]
+    words = {n: [f"{chr(97 + i % 26)}{chr(97 + i // 26)}{x}" for x in ("qua", "zor", "mip")] for i, n in enumerate(names)}
+    table = spark.createDataFrame([(70 * k + i, " ".join(words[n] * 5), n) for k in range(3) for i, n in enumerate(names)], "doc_id long, text string, lang string")
+    got = identify_languages(table, learn_languages(table)).join(table, "doc_id").collect()
+    assert len(got) == 210 and all(r.lang_pred == r.lang for r in got)
+
+
 def test_toxicity_finds_changed_insults(spark):
     draw = random.Random(2)
     rows = []
