@@ -2,6 +2,9 @@
 
 Each stage takes what its predecessor kept.  ``run`` writes every stage's result
 as Parquet before the next one reads it, so a failure costs one stage at most.
+
+A document without an id gets a hash of its text as one, so that every stage can
+judge it.  Of several rows with one id, one is kept.
 """
 
 from __future__ import annotations
@@ -16,20 +19,39 @@ from tally.llm.storage import stored
 from tally.sources.tables import load_table
 
 
+def identified(docs: DataFrame) -> DataFrame:
+    """Give documents without an id a hash of their text as one."""
+    return docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(F.coalesce("text", F.lit("")))))
+
+
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """Keep the largest row of each id, so one with a text if there is any.  Only
+    rows of repeated ids are shuffled."""
+    repeated = stored(docs.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    largest = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return stored(docs.join(repeated, "doc_id", "left_anti").select(docs.columns).union(largest), "one-row-each")
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that are rated as poor."""
+    docs = identified(docs)
     poor = quality_of(docs, load_table(spark, data_dir, "labels")).filter(~F.col("good")).select("doc_id")
     return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
 
 
 def civil_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out toxic documents."""
+    docs = identified(docs)
     toxic = toxicity_of(docs, load_table(spark, data_dir, "labels")).filter(F.col("score") >= TOXIC).select("doc_id")
     return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word shingles."""
+    """Keep one document of each group that shares 80% of its five-word shingles,
+    and one row of each id."""
+    docs = one_row_each(identified(docs))
     copies = near_duplicates(docs, width=5, percent=80).filter("doc_id <> component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
