@@ -10,17 +10,17 @@ subsequence of every word.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.fitting import balanced, newton
+from tally.llm.storage import stored
 from tally.llm.text_arrays import shingle_sets, text_slices
 
 LETTERS = 64
@@ -83,16 +83,55 @@ def word_scores(stream: np.ndarray, marks: np.ndarray, weights: np.ndarray) -> n
     return np.add.reduceat(total, marks) if len(marks) else np.zeros(0)
 
 
-def word_table(word: str) -> np.ndarray:
-    """The subsequence weights of one word, with unit length."""
-    raw = np.frombuffer(word.encode(), dtype=np.uint8)
-    stream, _, _ = letter_stream(np.array([0, len(raw)]), raw)
-    out = np.zeros(LETTERS**3, dtype=np.float32)
+class Landmarks(NamedTuple):
+    """Words that stand for all others: ``table`` holds one row a word, with the
+    weights of the subsequences that ``codes`` names in its columns."""
+
+    codes: np.ndarray
+    table: np.ndarray
+
+
+def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every three-letter subsequence of each word: the word's index, the code
+    and the weight by its gaps.  A word counts from its start mark on."""
+    raw = [w.encode() for w in words]
+    ends = np.cumsum([0, *map(len, raw)])
+    stream, marks, first = letter_stream(ends, np.frombuffer(b"".join(raw), dtype=np.uint8))
+    word = np.zeros(len(stream), dtype=np.int64)
+    word[marks] = 1
+    word = np.flatnonzero(np.diff(first))[np.cumsum(word) - 1]
+    found = [(word[:0], stream[:0], np.zeros(0))]
     for i, j in GAPS:
         n = len(stream) - j
         if n > 0:
-            np.add.at(out, (stream[:n] * LETTERS + stream[i : i + n]) * LETTERS + stream[j:], DECAY ** (j - 2))
-    return out / max(float(np.sqrt((out * out).sum())), 1e-9)
+            own = np.flatnonzero(word[j:] == word[:n])
+            codes = (stream[own] * LETTERS + stream[own + i]) * LETTERS + stream[own + j]
+            found.append((word[own], codes, np.full(len(own), DECAY ** (j - 2))))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def landmark_table(words: list[str]) -> Landmarks:
+    """The subsequence weights of each word, with unit length.  Only the
+    subsequences that occur have a column."""
+    word, code, weight = subsequences(words)
+    codes, column = np.unique(code, return_inverse=True)
+    table = np.zeros((len(words), len(codes)))
+    np.add.at(table, (word, column), weight)
+    return Landmarks(codes, table / np.maximum(np.sqrt((table * table).sum(axis=1, keepdims=True)), 1e-9))
+
+
+def kernel_values(words: list[str], marks: Landmarks, step: int = 500) -> np.ndarray:
+    """The kernel of every word with every landmark, ``step`` words at a time."""
+    out = [np.zeros((0, len(marks.table)))]
+    for at in range(0, len(words), step):
+        some = words[at : at + step]
+        word, code, weight = subsequences(some)
+        column = np.minimum(np.searchsorted(marks.codes, code), max(len(marks.codes) - 1, 0))
+        known = marks.codes[column] == code if len(marks.codes) else np.zeros(len(code), bool)
+        rows = np.zeros((len(some), len(marks.codes)))
+        np.add.at(rows, (word[known], column[known]), weight[known])
+        out.append(rows @ marks.table.T)
+    return np.concatenate(out)
 
 
 def two_worst(scores: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -110,64 +149,80 @@ def two_worst(scores: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def different_texts(texts: list[str], labels: list[int]) -> tuple[list[str], np.ndarray]:
-    """Leave out near copies, whose words would count as many times."""
-    seen: set[tuple[int, int]] = set()
-    keep = []
-    for row, offsets, data in text_slices(pa.array(texts, pa.string())):
-        for i, grams in enumerate(shingle_sets(offsets, data, 2)):
-            marks = {(k, int((grams * np.uint64(2 * k + 0x9E3779B97F4A7C15)).min())) for k in range(4)} if len(grams) else set()
-            if marks and not marks & seen:
-                keep.append(row + i)
-            seen |= marks
-    return [texts[i] for i in keep], np.array([labels[i] for i in keep], dtype=int)
+def text_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Four minima of hashed word pairs for each text; near copies share some."""
+    for batch in batches:
+        marks = []
+        for _, offsets, data in text_slices(batch.column("t")):
+            for pairs in shingle_sets(offsets, data, 2):
+                marks.append([int((pairs * np.uint64(2 * k + 0x9E3779B97F4A7C15)).min().view(np.int64)) for k in range(4)] if len(pairs) else [])
+        yield pa.RecordBatch.from_arrays([batch.column("o"), pa.array(marks, pa.list_(pa.int64()))], ["o", "marks"])
+
+
+def different_texts(texts: DataFrame) -> DataFrame:
+    """Leave out texts that share a mark with an earlier one: near copies, whose
+    words would count as many times.  Texts without words go too."""
+    marks = stored(texts.select("o", "t").mapInArrow(text_marks, "o bigint, marks array<bigint>"), "text-marks")
+    each = marks.select("o", F.posexplode("marks").alias("k", "mark"))
+    first = each.groupBy("k", "mark").agg(F.min("o").alias("o"))
+    kept = first.groupBy("o").count().filter("count = 4").select("o")
+    return stored(texts.join(kept, "o", "left_semi"), "different-texts")
 
 
-def parts(word: str) -> set[str]:
+def parts(word: Column) -> Column:
     """The word's four- and five-letter parts, with a mark at its start."""
-    word = "^" + word
-    return {word[i : i + n] for n in (4, 5) for i in range(len(word) - n + 1)}
+    word = F.concat(F.lit("^"), word)
 
+    def cut(n: int) -> Column:
+        places = F.sequence(F.lit(1), F.greatest(F.length(word) - (n - 1), F.lit(1)))
+        return F.transform(places, lambda i: F.substring(word, i, F.lit(n)))
 
-def telling_words(words: list[set[str]], toxic: np.ndarray, most: float, least: float = 25.0) -> Counter:
-    """Words that mark toxic texts, and in how many of these each is.
+    return F.array_distinct(F.filter(F.concat(cut(4), cut(5)), lambda p: F.length(p) >= 4))
 
-    The word and one of its parts must be at most ``most`` times as frequent in
-    clean texts as in toxic ones; ``least`` is the log-likelihood ratio asked of
-    the part."""
-    bad, good = int(toxic.sum()), int(len(toxic) - toxic.sum())
-    if not bad or not good:
-        return Counter()
-    texts, in_texts = (Counter(), Counter()), (Counter(), Counter())
-    for own, label in zip(words, toxic):
-        texts[label].update(own)
-        in_texts[label].update(set().union(*map(parts, own)))
 
-    def tells(a: int, b: int) -> bool:
-        return b / good < most * a / bad
+def telling_words(words: DataFrame, bad: int, good: int, most: float, least: float = 25.0) -> DataFrame:
+    """Words that mark toxic texts, and in how many of these each is: ``word``, ``n``.
 
-    telling = set()
-    for part, a in in_texts[1].items():
-        b = in_texts[0][part]
-        both = (a + b) / (bad + good)
-        if tells(a, b) and 2 * (a * np.log(a / bad / both) + (b * np.log(b / good / both) if b else 0)) >= least:
-            telling.add(part)
-    return Counter({w: n for w, n in texts[1].items() if tells(n, texts[0][w]) and parts(w) & telling})
+    ``words`` holds each text's distinct words (``o``, ``y``, ``word``), ``bad``
+    and ``good`` are the numbers of toxic and clean texts.  The word and one of
+    its parts must be at most ``most`` times as frequent in clean texts as in
+    toxic ones; ``least`` is the log-likelihood ratio asked of the part."""
+    a, b = F.sum("y").alias("a"), F.sum(1 - F.col("y")).alias("b")
+    tells = F.col("b") * bad < F.col("a") * (most * good)
+    both = (F.col("a") + F.col("b")) / (bad + good)
+    ratio = 2 * (F.col("a") * F.ln(F.col("a") / (both * bad)) + F.when(F.col("b") > 0, F.col("b") * F.ln(F.col("b") / (both * good))).otherwise(0))
+    in_texts = words.select("o", "y", F.explode(parts(F.col("word"))).alias("part")).distinct()
+    telling = in_texts.groupBy("part").agg(a, b).filter((F.col("a") > 0) & tells).filter(ratio >= least).select("part")
+    chosen = words.groupBy("word").agg(a, b).filter((F.col("a") > 0) & tells)
+    own = chosen.select("word", F.col("a").alias("n"), F.explode(parts(F.col("word"))).alias("part"))
+    return stored(own.join(telling, "part", "left_semi").select("word", "n").distinct(), "telling-words")
 
 
-def toxic_words(words: list[set[str]], toxic: np.ndarray) -> Counter:
+def toxic_words(texts: DataFrame, words: DataFrame) -> DataFrame:
     """Words that hardly occur in clean texts; then, from the toxic texts that
     have none of these, words that clean texts also hold now and then."""
-    found = telling_words(words, toxic, 0.02)
-    left = [i for i, own in enumerate(words) if not toxic[i] or not own & found.keys()]
-    return found + telling_words([words[i] for i in left], toxic[left], 0.25)
+    sizes = {r["y"]: r["count"] for r in texts.groupBy("y").count().collect()}
+    bad, good = sizes.get(1, 0), sizes.get(0, 0)
+    found = telling_words(words, bad, good, 0.02)
+    explained = stored(words.filter("y = 1").join(found, "word", "left_semi").select("o").distinct(), "explained")
+    left = telling_words(words.join(explained, "o", "left_anti"), max(bad - explained.count(), 1), good, 0.25)
+    return found.union(left).groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def first_words(words: DataFrame, n: int, *order: str) -> list[str]:
+    """The first ``n`` words by falling ``order``, then by the word."""
+    return [r["word"] for r in words.orderBy(*[F.desc(c) for c in order], "word").limit(n).select("word").collect()]
 
 
 def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
                    sample: int = 1500, landmarks: int = 256, others: int = 20_000) -> ToxicityModel:
     """Fit the machine on about ``sample`` texts of each label (0 and 1), chosen
     by a hash of ``key``; ``others`` bounds the clean words it is trained on.
-    Without texts of both labels, every score is the share of toxic texts."""
+
+    Words are counted in tasks.  The driver receives at most 3000 toxic and
+    ``others`` clean words, and four numbers a text.  Rows with a null text or
+    another label are ignored.  Without texts of both labels, or without any
+    word that tells them apart, every score is the share of toxic texts."""
     known = labelled.filter(F.col(text).isNotNull() & F.col(label).isin(0, 1))
     sizes = {r[label]: r["count"] for r in known.groupBy(label).count().collect()}
     rate = (sizes.get(1, 0) + 0.5) / (sum(sizes.values()) + 1)
@@ -175,30 +230,30 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
     if len(sizes) < 2:
         return flat
     share = F.when(F.col(label) == 1, sample * 1_000_000 // sizes[1]).otherwise(sample * 1_000_000 // sizes[0])
-    rows = known.filter(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share).select(F.lower(text).alias("t"), F.col(label).alias("y")).orderBy(F.xxhash64(key)).collect()
-    texts, toxic = different_texts([r["t"] for r in rows], [r["y"] for r in rows])
-    words = [{"".join(c for c in w if c.isalpha()) for w in t.split()} - {""} for t in texts]
-    hits = toxic_words(words, toxic)
-    if not hits:
+    chosen = known.filter(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share)
+    texts = different_texts(stored(chosen.select(F.xxhash64(key, text).alias("o"), F.col(label).cast("int").alias("y"), F.lower(text).alias("t")), "labelled"))
+    letters = F.transform(F.split("t", r"(?U)\s+"), lambda w: F.regexp_replace(w, r"[^\p{L}]", ""))
+    words = stored(texts.select("o", "y", F.explode(F.array_distinct(letters)).alias("word")).filter("word <> ''"), "labelled-words")
+    hits = stored(toxic_words(texts, words), "toxic-words")
+    bad = first_words(hits, 3000, "n")
+    if not bad:
         return flat
-    bad = [w for w, _ in hits.most_common(3000)]
-    usual = Counter(w for own, y in zip(words, toxic) if not y for w in own - hits.keys())
-    close = {p for w in bad[:200] for p in parts(w)}
-    ordered = sorted(usual, key=lambda w: (-len(parts(w) & close), -usual[w], w))[: others // 2] + [w for w, _ in usual.most_common(others // 2)]
-    good = list(dict.fromkeys(ordered))
-    marks = bad[: landmarks * 3 // 4] + good[: landmarks // 4]
-    tables = np.stack([word_table(w) for w in marks])
-    _, offsets, data = next(text_slices(pa.array([" ".join(bad + good)]), 1 << 40))
-    stream, places, _ = letter_stream(offsets, data)
-    kernel = np.stack([word_scores(stream, places, t) for t in tables], axis=1)
-    values, vectors = np.linalg.eigh((tables @ tables.T).astype(np.float64))
+    usual = words.filter("y = 0").join(hits, "word", "left_anti").groupBy("word").count()
+    close = hits.orderBy(F.desc("n"), "word").limit(200).select(F.explode(parts(F.col("word"))).alias("part")).distinct()
+    like = usual.select("word", "count", F.explode(parts(F.col("word"))).alias("part")).join(close, "part", "left_semi").groupBy("word", "count").agg(F.count("part").alias("shared"))
+    good = list(dict.fromkeys(first_words(like, others // 2, "shared", "count") + first_words(usual, others // 2, "count")))
+    marks = landmark_table(bad[: landmarks * 3 // 4] + good[: landmarks // 4])
+    values, vectors = np.linalg.eigh(marks.table @ marks.table.T)
     root = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
-    y = np.where(np.arange(len(kernel)) < len(bad), 1.0, -1.0)
-    machine = newton(kernel @ root, y, balanced(y) / len(y), 1e-4, hinge=True)
-    weights = ((root @ machine[:-1]) @ tables).astype(np.float32)
-    weights = np.append(weights, np.float32(machine[-1]))
-    features = text_features(pa.array(texts, pa.string()), weights)
-    y = np.where(toxic == 1, 1.0, -1.0)
+    y = np.where(np.arange(len(bad) + len(good)) < len(bad), 1.0, -1.0)
+    machine = newton(kernel_values(bad + good, marks) @ root, y, balanced(y) / len(y), 1e-4, hinge=True)
+    weights = np.zeros(LETTERS**3 + 1, dtype=np.float32)
+    weights[marks.codes] = (root @ machine[:-1]) @ marks.table
+    weights[-1] = machine[-1]
+    shared = texts.sparkSession.sparkContext.broadcast(weights)
+    rows = texts.select("y", "t").mapInArrow(partial(measured, weights=shared), "y int, f array<double>").collect()
+    features = np.array([r["f"] for r in rows])
+    y = np.where(np.array([r["y"] for r in rows]) == 1, 1.0, -1.0)
     prior = np.where(y > 0, rate / max((y > 0).mean(), 1e-9), (1 - rate) / max((y < 0).mean(), 1e-9))
     return ToxicityModel(weights, newton(features, y, prior, 0.05, hinge=False))
 
@@ -219,6 +274,13 @@ def text_features(column: pa.Array, weights: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
+def measured(batches: Iterator[pa.RecordBatch], weights) -> Iterator[pa.RecordBatch]:
+    """The features of each labelled text."""
+    for batch in batches:
+        found = pa.array(text_features(batch.column(1), weights.value).tolist(), pa.list_(pa.float64()))
+        yield pa.RecordBatch.from_arrays([batch.column(0), found], ["y", "f"])
+
+
 def scored(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     """The probability of each text to be labelled toxic."""
     weights, calibration = model.value

@@ -17,7 +17,7 @@ from tally.llm.piece_tokens import decode_pieces, piece_tokens
 from tally.llm.quality import learn_quality, rate_documents
 from tally.llm.queries import document_pieces
 from tally.llm.shards import balanced_shards
-from tally.llm.toxicity import learn_toxicity, score_toxicity
+from tally.llm.toxicity import DECAY, kernel_values, landmark_table, learn_toxicity, score_toxicity
 from tally.sources.tables import load_table
 
 ODD = [None, "", " ", "a", "  two  spaces ", "x\ny", "é漢🙂 ß", "it's 1234 <|endoftext|> !!!", "word " * 5000, "a\x1cb"]
@@ -48,6 +48,26 @@ def test_more_than_64_languages(spark):
     assert len(got) == 210 and all(r.lang_pred == r.lang for r in got)
 
 
+def plain_subsequences(word):
+    """Weights of the three-letter subsequences within five places, from the start mark on."""
+    word, found = "^" + word, defaultdict(float)
+    for a in range(len(word)):
+        for c in range(a + 2, min(a + 5, len(word))):
+            for b in range(a + 1, c):
+                found[word[a] + word[b] + word[c]] += DECAY ** (c - a - 2)
+    return found
+
+
+def test_subsequence_kernel_equals_plain_one():
+    words, marks = ["idiot", "a", "iddiot", "banana", "b", "c", "zz"], ["idiot", "x", "ananas"]
+    got = kernel_values(words, landmark_table(marks), step=2)
+    for i, w in enumerate(words):
+        for j, m in enumerate(marks):
+            own, other = plain_subsequences(w), plain_subsequences(m)
+            length = sum(v * v for v in other.values()) ** 0.5 or 1
+            assert abs(got[i, j] - sum(own[k] * v for k, v in other.items()) / length) < 1e-9
+
+
 def test_toxicity_finds_changed_insults(spark):
     draw = random.Random(2)
     rows = []
