@@ -35,14 +35,22 @@ def one_row_each(docs: DataFrame) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents that are rated as poor."""
-    docs = identified(docs)
+    """Leave out documents that are rated as poor, judged by one row of each id.
+
+    A null or empty text is rated by its source alone.  Columns other than
+    ``doc_id``, ``text``, ``source`` and ``lang`` are passed through, whatever
+    their names; an empty table stays empty."""
+    docs = one_row_each(identified(docs))
     poor = quality_of(docs, load_table(spark, data_dir, "labels")).filter(~F.col("good")).select("doc_id")
     return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
 
 
 def civil_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out toxic documents."""
+    """Leave out toxic documents.
+
+    A null or empty text holds no toxic word and stays, unless most labelled
+    texts are toxic.  Every row of a toxic id goes.  Other columns are passed
+    through, and an empty table stays empty."""
     docs = identified(docs)
     toxic = toxicity_of(docs, load_table(spark, data_dir, "labels")).filter(F.col("score") >= TOXIC).select("doc_id")
     return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
@@ -50,14 +58,21 @@ def civil_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its five-word shingles,
-    and one row of each id."""
+    and one row of each id.
+
+    Texts that are null or without words are copies of nothing and all stay.
+    Other columns are passed through, and an empty table stays empty."""
     docs = one_row_each(identified(docs))
     copies = near_duplicates(docs, width=5, percent=80).filter("doc_id <> component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents into sequences of at most 2048 tokens."""
+    """Pack the documents into sequences of at most 2048 tokens.
+
+    A null or empty text is its end token alone, repeated rows are packed as
+    often as they occur, and an empty table gives no sequences.  Only
+    ``doc_id`` and ``text`` are read."""
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
@@ -70,7 +85,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents table."""
+    """Apply all stages to the documents table and return the packed sequences.
+
+    Nulls, repeated ids and empty tables are treated as each stage states."""
     docs = load_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
