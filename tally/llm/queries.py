@@ -67,7 +67,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_of(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Score documents by a model of those with a ``toxic`` label."""
     labels = labels.filter(~held_out()).select("doc_id", "toxic")
-    return score_toxicity(documents, learn_toxicity(documents.select("doc_id", "text").join(labels, "doc_id")))
+    return score_toxicity(documents, learn_toxicity(documents, labels))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

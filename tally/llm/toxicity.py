@@ -214,24 +214,29 @@ def first_words(words: DataFrame, n: int, *order: str) -> list[str]:
     return [r["word"] for r in words.orderBy(*[F.desc(c) for c in order], "word").limit(n).select("word").collect()]
 
 
-def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
+def learn_toxicity(documents: DataFrame, labels: DataFrame | None = None, text: str = "text", label: str = "toxic", key: str = "doc_id",
                    sample: int = 1500, landmarks: int = 256, others: int = 20_000) -> ToxicityModel:
     """Fit the machine on about ``sample`` texts of each label (0 and 1), chosen
     by a hash of ``key``; ``others`` bounds the clean words it is trained on.
-
-    Words are counted in tasks.  The driver receives at most 3000 toxic and
-    ``others`` clean words, and four numbers a text.  Rows with a null text or
-    another label are ignored.  Without texts of both labels, or without any
-    word that tells them apart, every score is the share of toxic texts."""
-    known = labelled.filter(F.col(text).isNotNull() & F.col(label).isin(0, 1))
+    The labels stand in a table of their own or beside the texts.
+
+    The sample is drawn from the ids alone, so no other text is moved.  Words are
+    counted in tasks.  The driver receives at most 3000 toxic and ``others``
+    clean words, and four numbers a text.  Rows with a null text or another label
+    are ignored.  Without texts of both labels, or without any word that tells
+    them apart, every score is the share of toxic texts."""
+    filled = documents.filter(F.col(text).isNotNull())
+    known = filled.select(key, label) if labels is None else filled.select(key).join(labels.select(key, label), key)
+    known = known.filter(F.col(label).isin(0, 1))
     sizes = {r[label]: r["count"] for r in known.groupBy(label).count().collect()}
     rate = (sizes.get(1, 0) + 0.5) / (sum(sizes.values()) + 1)
     flat = ToxicityModel(np.zeros(LETTERS**3 + 1, dtype=np.float32), np.append(np.zeros(FEATURES), np.log(rate / (1 - rate))))
     if len(sizes) < 2:
         return flat
     share = F.when(F.col(label) == 1, sample * 1_000_000 // sizes[1]).otherwise(sample * 1_000_000 // sizes[0])
-    chosen = known.filter(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share)
-    texts = different_texts(stored(chosen.select(F.xxhash64(key, text).alias("o"), F.col(label).cast("int").alias("y"), F.lower(text).alias("t")), "labelled"))
+    chosen = stored(known.filter(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share).distinct(), "labelled-ids")
+    rows = filled.select(key, text).join(chosen, key)
+    texts = different_texts(stored(rows.select(F.xxhash64(key, text).alias("o"), F.col(label).cast("int").alias("y"), F.lower(text).alias("t")), "labelled"))
     letters = F.transform(F.split("t", r"(?U)\s+"), lambda w: F.regexp_replace(w, r"[^\p{L}]", ""))
     words = stored(texts.select("o", "y", F.explode(F.array_distinct(letters)).alias("word")).filter("word <> ''"), "labelled-words")
     hits = stored(toxic_words(texts, words), "toxic-words")
