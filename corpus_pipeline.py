@@ -34,6 +34,14 @@ def one_row_each(docs: DataFrame) -> DataFrame:
     return stored(docs.join(repeated, "doc_id", "left_anti").select(docs.columns).union(largest), "one-row-each")
 
 
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Leave out the documents with these ids.
+
+    The ids are written first.  Spark then knows their size, and where they are
+    few it sends them to the texts instead of shuffling the texts."""
+    return docs.join(stored(ids.select("doc_id"), "left-out"), "doc_id", "left_anti").select(docs.columns)
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that are rated as poor, judged by one row of each id.
 
@@ -41,8 +49,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     ``doc_id``, ``text``, ``source`` and ``lang`` are passed through, whatever
     their names; an empty table stays empty."""
     docs = one_row_each(identified(docs))
-    poor = quality_of(docs, load_table(spark, data_dir, "labels")).filter(~F.col("good")).select("doc_id")
-    return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
+    poor = quality_of(docs, load_table(spark, data_dir, "labels")).filter(~F.col("good"))
+    return without(docs, poor)
 
 
 def civil_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,8 +60,8 @@ def civil_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     texts are toxic.  Every row of a toxic id goes.  Other columns are passed
     through, and an empty table stays empty."""
     docs = identified(docs)
-    toxic = toxicity_of(docs, load_table(spark, data_dir, "labels")).filter(F.col("score") >= TOXIC).select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    toxic = toxicity_of(docs, load_table(spark, data_dir, "labels")).filter(F.col("score") >= TOXIC)
+    return without(docs, toxic)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -63,8 +71,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     Texts that are null or without words are copies of nothing and all stay.
     Other columns are passed through, and an empty table stays empty."""
     docs = one_row_each(identified(docs))
-    copies = near_duplicates(docs, width=5, percent=80).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = near_duplicates(docs, width=5, percent=80).filter("doc_id <> component_id")
+    return without(docs, copies)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
