@@ -17,6 +17,8 @@ from tally.llm.shards import balanced_shards
 from tally.llm.shingle_join import near_duplicates
 from tally.llm.toxicity import learn_toxicity, score_toxicity
 from tally.llm.vector_groups import similar_vectors
+from tally.llm.web_archive import page_of, payload_digest, read_archives, write_archives
+from tally.session import fresh_path
 from tally.sources.tables import load_table
 
 TOXIC = 0.3
@@ -98,3 +100,14 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece tokens of each document and the text that they decode to,
     with checksums of both."""
     return piece_tokens(load_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to web archives and read back from there."""
+    folder = fresh_path(spark, "archives")
+    write_archives(load_table(spark, data_dir, "pages"), folder)
+    held = F.col("record_type") == "response"
+    return read_archives(spark, folder).select(
+        page_of(F.col("record_id")).alias("page_id"), "payload_bytes",
+        F.when(held, payload_digest(F.col("payload"))).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type", page_of(F.col("refers_to")).alias("refers_to"))
