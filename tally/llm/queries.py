@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tally.llm.inner_products import top_inner_products
 from tally.llm.language import identify_languages, learn_languages
+from tally.llm.lexical_search import rank_documents
 from tally.llm.main_text import extract_main_text, learn_blocks
 from tally.llm.packing import pack_documents
 from tally.llm.piece_tokens import piece_tokens
@@ -111,3 +112,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         page_of(F.col("record_id")).alias("page_id"), "payload_bytes",
         F.when(held, payload_digest(F.col("payload"))).otherwise(F.col("payload_digest")).alias("payload_digest"),
         "record_type", page_of(F.col("refers_to")).alias("refers_to"))
+
+
+def documents_of_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
