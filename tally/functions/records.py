@@ -69,8 +69,11 @@ def decode_columns(df: DataFrame, names: Sequence[str], value: str = "value",
     keep = list(df.columns) if keep is None else list(keep)
     schema = ", ".join(f"`{n}` string" for n in names)
     parsed = F.from_csv(_as_text(F.col(value)), schema, RECORD_OPTIONS)
-    raw = df.select(*keep, F.inline(F.array(parsed)))
-    return raw.select(*keep, *[F.nullif(trim_space(F.col(f"`{n}`")), F.lit("")).alias(n) for n in names])
+    # The reader trims all fields but quoted ones, which few records hold.
+    raw = df.select(*keep, F.contains(F.col(value), F.lit(b'"')).alias("_quoted"), F.inline(F.array(parsed)))
+    return raw.select(*keep, *[
+        F.when(F.col("_quoted"), F.nullif(trim_space(F.col(f"`{n}`")), F.lit(""))).otherwise(F.col(f"`{n}`")).alias(n) for n in names
+    ])
 
 
 def field_count(value: Column) -> Column:

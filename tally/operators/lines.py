@@ -19,10 +19,20 @@ from tally.layout import (
     VOTES_OFFSET,
     WideLayout,
     col_at,
+    quote,
 )
 from tally.operators.reshape import unpivot_groups
 
 
+DIGEST = ("digest_a", "digest_b")
+
+
+def line_digest(fields: Sequence[Column]) -> list[Column]:
+    """Two 64-bit hashes of a line's text fields; a null differs from every text."""
+    marked = [F.coalesce(c, F.lit("\x00")) for c in fields]
+    return [F.xxhash64(*marked), F.xxhash64(F.lit(1), *marked)]
+
+
 def key_columns(wide: DataFrame) -> list[Column]:
     """The four station codes of a wide frame, named department .. station."""
     return [col_at(wide, p).alias(n) for p, n in zip(KEY_POSITIONS, KEY_NAMES)]
@@ -119,8 +129,15 @@ def station_lines(wide: DataFrame, layout: WideLayout, round_no: int) -> DataFra
     A station line is a line whose four codes are non-null; identical lines
     (equal on every column) count once.  The result has ``round_no``, the four
     codes, the six counts and ``slots`` (see :func:`slot_array`).  The array
-    gives both rounds one schema, so they union by name."""
-    return parsed_lines(keyed_lines(wide).dropDuplicates(), layout, round_no)
+    gives both rounds one schema, so they union by name.
+
+    Lines are compared by a 128-bit digest of all columns, so that only the
+    parsed fields cross the shuffle, not the labels and percentages."""
+    lines = keyed_lines(wide)
+    digest = line_digest([F.col(quote(c)) for c in wide.columns])
+    names = wide.columns
+    parsed = parsed_lines(lines.select(*[quote(c) for c in names], *[d.alias(n) for d, n in zip(digest, DIGEST)]), layout, round_no, carry=DIGEST)
+    return parsed.dropDuplicates().drop(*DIGEST)
 
 
 def candidate_rows(lines: DataFrame) -> DataFrame:

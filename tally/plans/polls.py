@@ -97,6 +97,11 @@ def poll_coverage(records: DataFrame, deliveries: DataFrame) -> DataFrame:
     per_poll = lines.groupBy("round_no", "poll_no", "department").agg(
         F.countDistinct(*[F.col(k) for k in ("constituency", "commune", "station")]).alias("stations")
     )
+    return coverage_of(per_poll)
+
+
+def coverage_of(per_poll: DataFrame) -> DataFrame:
+    """Coverage from the number of ``stations`` per round, poll and department."""
     polls = per_poll.select("round_no", "poll_no").distinct()
     last = polls.groupBy("round_no").agg(F.max("poll_no").alias("final_poll"))
     final = per_poll.join(last, "round_no").filter(F.col("poll_no") == F.col("final_poll")).select(

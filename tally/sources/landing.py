@@ -42,13 +42,14 @@ def land_raw(
 
     Each row keeps the line's fields as an array at the round's full width
     and the file name.  Writing replaces this round's partition completely, even
-    by no rows, and no other round's; missing folders are created.  A file name
-    that the delivery log lacks is an error, and the store stays as it was."""
+    by no rows, and no other round's; missing folders are created.  A file that
+    the delivery log lacks, or gives to another round, is an error, and the store
+    stays as it was."""
     layout = layout or LAYOUTS[round_no]
     names = [f"_c{i}" for i in range(layout.width)]
     raw = read_delimited(spark, path, text_schema(names), header=True, **DELIVERED_DIALECT)
-    unlisted = F.raise_error(F.concat(F.lit("not in the delivery log: "), "source_file")).cast("int")
-    rows = tag_source(raw, deliveries).filter(F.coalesce("round_no", unlisted) == round_no).select(
+    wrong = F.raise_error(F.concat(F.lit(f"not a file of round {round_no} in the delivery log: "), "source_file")).cast("boolean")
+    rows = tag_source(raw, deliveries).filter(F.when(F.col("round_no") == round_no, True).otherwise(wrong)).select(
         "source_file", F.array(*[quote(n) for n in names]).alias("fields")
     )
     # The rows are computed before the old ones go.

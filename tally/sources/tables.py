@@ -16,6 +16,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, wherever it is stored."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def table_versions(spark: SparkSession, table: str) -> list[int]:
     """Committed versions of a versioned table, oldest first."""
     fs, root = _fs(spark, table)
@@ -29,9 +35,11 @@ def table_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(out)
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest committed version of a versioned table, or None."""
-    versions = table_versions(spark, table)
+def read_current(spark: SparkSession, table: str, below: int | None = None) -> DataFrame | None:
+    """The newest committed version of a versioned table, or None.  A batch that
+    writes version ``below`` starts from the one before it, so that a retry
+    never reads what it overwrites."""
+    versions = [v for v in table_versions(spark, table) if below is None or v < below]
     if not versions:
         return None
     return spark.read.parquet(f"{table}/v={versions[-1]:06d}")

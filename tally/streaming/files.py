@@ -10,6 +10,7 @@ from tally.operators.lines import keyed_lines, long_rows
 from tally.plans.polls import topic_messages
 from tally.sources.delimited import DELIVERED_DIALECT, text_schema
 from tally.sources.topics import publish
+from tally.streaming.timing import POLLING, timing
 
 
 def watch_delivered(spark: SparkSession, folder: str, layout: WideLayout, max_files_per_trigger: int = 1) -> DataFrame:
@@ -40,8 +41,7 @@ def ingest(
     ``store``.  The file sink and the checkpoint make it exactly once."""
     long = long_rows(keyed_lines(watch_delivered(spark, folder, layout, max_files_per_trigger)), layout, round_no)
     writer = long.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="6000 seconds")
-    return writer.start(store)
+    return writer.trigger(**timing(None if available_now else POLLING)).start(store)
 
 
 def fanout(
@@ -55,10 +55,13 @@ def fanout(
     *,
     topic_format: str = "parquet",
     topic_options: dict | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """For each new delivered file (one per batch): write its long rows to
     the file store and publish them to the round's topic.
 
+    It looks for new files after every ``every``, or stops once caught up.
+
     The batch is read once and kept while both writes run.  The store write
     replaces the batch's own folder, so a retried batch leaves no repeats;
     the topic is at-least-once and may repeat a retried batch's records."""
@@ -75,6 +78,6 @@ def fanout(
     return (
         long.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**timing(every))
         .start()
     )

@@ -1,5 +1,8 @@
 """Topic records as streams: raw messages, tidied long rows, a quarantine,
-the newest result per station, and running department totals."""
+the newest result per station, and running department totals.
+
+Every stream takes ``every``, the time between two looks at the topic, and
+stops once caught up where it is not given."""
 
 from __future__ import annotations
 
@@ -15,21 +18,22 @@ from tally.operators.lines import candidate_rows, long_rows
 from tally.plans.polls import keyed, upsert_latest
 from tally.sources.tables import read_current, write_version
 from tally.sources.topics import decoded_records, record_lines
+from tally.streaming.timing import timing
 
 
-def _start(df: DataFrame, checkpoint: str, path: str | None = None, batch=None) -> StreamingQuery:
-    writer = df.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+def _start(df: DataFrame, checkpoint: str, path: str | None = None, batch=None, every: str | None = None) -> StreamingQuery:
+    writer = df.writeStream.option("checkpointLocation", checkpoint).trigger(**timing(every))
     if batch is not None:
         return writer.foreachBatch(batch).start()
     return writer.format("parquet").outputMode("append").start(path)
 
 
-def mirror_topic(messages: DataFrame, store: str, checkpoint: str) -> StreamingQuery:
+def mirror_topic(messages: DataFrame, store: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Copy a topic stream into a Parquet store, every message once."""
-    return _start(messages, checkpoint, store)
+    return _start(messages, checkpoint, store, every=every)
 
 
-def tidy_topic(messages: DataFrame, round_no: int, store: str, checkpoint: str) -> StreamingQuery:
+def tidy_topic(messages: DataFrame, round_no: int, store: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append the long rows of every keyed record of a round's topic, with
     slot, partition, offset and delivery id, to a Parquet store."""
     dec = decoded_records(messages, round_no)
@@ -38,7 +42,7 @@ def tidy_topic(messages: DataFrame, round_no: int, store: str, checkpoint: str)
     layout = LAYOUTS[round_no]
     carry = ["partition", "offset", "delivery_id"]
     long = long_rows(keyed_dec.select(*layout.column_names(), *carry), layout, round_no, keep_slot=True, carry=carry)
-    return _start(long, checkpoint, store)
+    return _start(long, checkpoint, store, every=every)
 
 
 def record_reason(messages: DataFrame, round_no: int) -> DataFrame:
@@ -66,7 +70,7 @@ def record_reason(messages: DataFrame, round_no: int) -> DataFrame:
     return dec.withColumn("reason", reason)
 
 
-def quarantine_topics(messages: DataFrame, long_store: str, quarantine_store: str, checkpoint: str) -> StreamingQuery:
+def quarantine_topics(messages: DataFrame, long_store: str, quarantine_store: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Route each batch of records of both topics: unusable ones to the
     quarantine with their reason, the others as long rows to the long store.
     Each batch is written under its batch id, so a retry leaves no repeats."""
@@ -85,7 +89,7 @@ def quarantine_topics(messages: DataFrame, long_store: str, quarantine_store: st
         finally:
             batch.unpersist()
 
-    return _start(messages, checkpoint, batch=write_batch)
+    return _start(messages, checkpoint, batch=write_batch, every=every)
 
 
 STATION_KEYS = ["round_no", *KEY_NAMES]
@@ -97,7 +101,7 @@ def _station_rows(batch: DataFrame, deliveries: DataFrame) -> DataFrame:
     return lines.select(*STATION_KEYS, *NEWEST, "delivery_id", *COUNT_NAMES, "slots")
 
 
-def latest_upsert(messages: DataFrame, deliveries: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def latest_upsert(messages: DataFrame, deliveries: DataFrame, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Keep a station table with, per round and station, the record of the
     newest poll (then latest timestamp, partition, offset).  Each batch is
     merged into the table as a new version named by the batch, so a late
@@ -107,10 +111,10 @@ def latest_upsert(messages: DataFrame, deliveries: DataFrame, table: str, checkp
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = _station_rows(batch, deliveries)
-        merged = upsert_latest(read_current(spark, table), rows, NEWEST, STATION_KEYS)
+        merged = upsert_latest(read_current(spark, table, below=batch_id + 1), rows, NEWEST, STATION_KEYS)
         write_version(merged, table, batch_id + 1)
 
-    return _start(messages, checkpoint, batch=write_batch)
+    return _start(messages, checkpoint, batch=write_batch, every=every)
 
 
 def station_table(spark: SparkSession, table: str) -> DataFrame:
@@ -127,16 +131,16 @@ def area_totals_from(stations: DataFrame) -> DataFrame:
     )
 
 
-def area_totals(messages: DataFrame, deliveries: DataFrame, table: str, totals: str, checkpoint: str) -> StreamingQuery:
+def area_totals(messages: DataFrame, deliveries: DataFrame, table: str, totals: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Running per-department candidate totals, each station counted from
     its newest record only: the station table is upserted per batch, then
     the totals table is republished from it."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        merged = upsert_latest(read_current(spark, table), _station_rows(batch, deliveries), NEWEST, STATION_KEYS)
+        merged = upsert_latest(read_current(spark, table, below=batch_id + 1), _station_rows(batch, deliveries), NEWEST, STATION_KEYS)
         write_version(merged, table, batch_id + 1)
         write_version(area_totals_from(read_current(spark, table)), totals, batch_id + 1)
 
-    return _start(messages, checkpoint, batch=write_batch)
+    return _start(messages, checkpoint, batch=write_batch, every=every)
 
