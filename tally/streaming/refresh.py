@@ -29,7 +29,7 @@ LEDGER = "batch_id long, delivery_id long, round_no int, lines long, dropped_lin
 def ledger(spark: SparkSession, store: str) -> DataFrame:
     """One row for each file taken, in :data:`LEDGER`'s columns."""
     folder = f"{store}/ledger"
-    return spark.read.schema(LEDGER).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], LEDGER)
+    return spark.read.parquet(folder).drop("of") if path_exists(spark, folder) else spark.createDataFrame([], LEDGER)
 
 
 def in_force(spark: SparkSession, store: str, part: str) -> DataFrame | None:
