@@ -77,7 +77,7 @@ def archive_pieces(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.option("lineSep", MAGIC).text(path)
     return stored(raw.select(
         F.monotonically_increasing_id().alias("piece"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        (F.octet_length("value") + len(MAGIC)).cast("bigint").alias("bytes"), F.col("value").alias("content")), "pieces")
+        (F.octet_length("value") + len(MAGIC)).cast("bigint").alias("bytes"), F.col("value").alias("content")), "pieces", codec="zstd")
 
 
 def candidates(pieces: DataFrame) -> DataFrame:
