@@ -48,7 +48,7 @@ def land_raw(
     layout = layout or LAYOUTS[round_no]
     names = [f"_c{i}" for i in range(layout.width)]
     raw = read_delimited(spark, path, text_schema(names), header=True, **DELIVERED_DIALECT)
-    wrong = F.raise_error(F.concat(F.lit(f"not a file of round {round_no} in the delivery log: "), "source_file")).cast("boolean")
+    wrong = F.raise_error(F.concat(F.lit(f"not in the delivery log as a file of round {round_no}: "), "source_file")).cast("boolean")
     rows = tag_source(raw, deliveries).filter(F.when(F.col("round_no") == round_no, True).otherwise(wrong)).select(
         "source_file", F.array(*[quote(n) for n in names]).alias("fields")
     )

@@ -42,6 +42,9 @@ def test_landing_again_replaces_the_round_even_by_nothing(spark, scratch):
     assert counts() == [(1, 2), (2, 1)]
     with pytest.raises(Exception, match="not in the delivery log"):
         land_raw(spark, deliver("other.txt", "01;x"), 2, log, f"{scratch}/store")
+    with pytest.raises(Exception, match="not in the delivery log as a file of round 1"):
+        land_raw(spark, f"{scratch}/two.txt", 1, log, f"{scratch}/store")
+    assert counts() == [(1, 2), (2, 1)]
     land_raw(spark, deliver("one.txt"), 1, log, f"{scratch}/store")
     assert counts() == [(2, 1)]
 
