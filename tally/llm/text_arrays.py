@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 RADIX = 0x9E3779B97F4A7C13
 RADIX_INVERSE = pow(RADIX, -1, 1 << 64)
 
