@@ -10,6 +10,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tally.plans.history import results_at, station_history, station_history_job
 from tally.plans.projection import poll_stations, project_final_result, project_final_result_job, projection_errors
 from tally.plans.reconcile import reconcile_file_topic_job
 from tally.plans.record_schema import infer_record_schema, infer_record_schema_job, typed_records
@@ -131,3 +132,31 @@ def test_projection_without_reports(spark, odd):
     first, none = poll_stations(*tables, 1, 2), poll_stations(*tables, 2, 1).filter(F.lit(False))
     rows = project_final_result(first, none).collect()
     assert rows and all(r.reported == 0 and r.counted_bp is None and 0 <= r.projected_bp <= 10_000 for r in rows)
+
+
+def test_history_of_odd_records(spark, odd):
+    folder, records = odd
+    sent = defaultdict(lambda: defaultdict(list))
+    for r, fields, poll in records:
+        fields = (fields or []) + [None] * (105 - len(fields or []))
+        key = tuple(fields[p] for p in (0, 2, 4, 6))
+        if poll and None not in key:
+            sent[poll[0], *key][r.timestamp].append(((poll[1], r.timestamp, r.partition, r.offset), fields[:105]))
+    want = []
+    for key, moments in sent.items():
+        versions, current = [], None
+        for t in sorted(moments):
+            newest = max(moments[t] + ([current] if current else []), key=lambda x: x[0])
+            if current is None or newest[1] != current[1]:
+                versions.append((t, newest[0][0], newest[1][18]))
+            current = newest
+        ends = [v[0] for v in versions[1:]] + [None]
+        for i, ((start, poll, expressed), end) in enumerate(zip(versions, ends), 1):
+            want.append((*key, i, start, end, poll, int(expressed) if expressed and re.fullmatch("[0-9]+", expressed) else None))
+    assert any(w[5] > 1 for w in want)
+    assert sorted(map(repr, want)) == sorted(repr(tuple(r)) for r in station_history_job(spark, folder).collect())
+
+    history = station_history(spark.read.parquet(f"{folder}/topic_records.parquet"), spark.read.parquet(f"{folder}/deliveries.parquet"))
+    moment = sorted(w[6] for w in want)[len(want) // 2]
+    valid = sorted((*w[:6],) for w in want if w[6] <= moment and (w[7] is None or w[7] > moment))
+    assert sorted(tuple(r)[:6] for r in results_at(history, moment).collect()) == valid
