@@ -4,6 +4,9 @@ Each table cuts space with random hyperplanes through the origin; vectors on
 the same sides of all of them meet in one bucket.  The number of planes grows
 with the logarithm of the number of vectors, and the number of tables follows
 from the share of pairs at the threshold that may be missed.
+
+Equal vectors are compared once, by the one with the smallest id, which counts for
+all of them.  So the work grows with the number of copies, not with its square.
 """
 
 from __future__ import annotations
@@ -50,7 +53,7 @@ def hashed(batches: Iterator[pa.RecordBatch], planes: int, tables: int) -> Itera
             out[at] = sides(matrix(vectors.take(pa.array(at))), planes, tables)
         ends = np.arange(len(out) + 1, dtype=np.int32) * tables
         buckets = pa.ListArray.from_arrays(pa.array(ends), pa.array(out.ravel()))
-        yield pa.RecordBatch.from_arrays([batch.column(0), vectors, batch.column(2), buckets], ["id", "vector", "label", "buckets"])
+        yield pa.RecordBatch.from_arrays([*batch.columns, buckets], ["id", "vector", "label", "copies", "buckets"])
 
 
 def roots(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -67,8 +70,8 @@ def roots(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def compared(batches: Iterator[pa.RecordBatch], planes: int, tables: int, cosine: float) -> Iterator[pa.RecordBatch]:
-    """Links within each unit: for a vector their number and the smallest id
-    that it reaches.  A pair counts in the first table in which it meets."""
+    """Links within each unit: for a vector their number, copies included, and the
+    smallest id that it reaches.  A pair counts in the first table in which it meets."""
     for batch in whole_units(batches, 1):
         unit = batch.column("unit").to_numpy()
         starts = np.concatenate([[0], np.flatnonzero(unit[1:] != unit[:-1]) + 1, [len(unit)]])
@@ -91,11 +94,19 @@ def compared(batches: Iterator[pa.RecordBatch], planes: int, tables: int, cosine
                 for t in range(table):
                     new &= seen[:, t, None] != seen[None, :, t]
             rows = np.flatnonzero(linked.any(axis=1))
-            found.append((ids[rows], new.sum(axis=1)[rows], roots(linked[np.ix_(rows, rows)], ids[rows])))
+            found.append((ids[rows], new[rows] @ part.column("copies").to_numpy(), roots(linked[np.ix_(rows, rows)], ids[rows])))
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*found)], ["id", "n", "root"])
 
 
+def equal_vectors(vectors: DataFrame) -> DataFrame:
+    """Those that share vector and label with another: ``id``, ``first`` (the smallest
+    id among them) and ``copies`` (their number).  Only digests are shuffled."""
+    digests = vectors.select("id", F.xxhash64("vector", "label").alias("a"), F.xxhash64(F.lit(1), "vector", "label").alias("b"))
+    shared = digests.groupBy("a", "b").agg(F.min("id").alias("first"), F.count("*").alias("copies")).filter("copies > 1")
+    return digests.join(stored(shared, "shared-vectors"), ["a", "b"]).select("id", "first", "copies")
+
+
 def similar_vectors(embeddings: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
                     label_column: str = "label", cosine: float = 0.98, missed: float = 1e-5) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``cosine``.
@@ -113,10 +124,12 @@ def similar_vectors(embeddings: DataFrame, id_column: str = "vec_id", vector_col
     valid = rows.filter(usable("vector") & F.exists("vector", lambda x: x != 0) & F.col("label").isNotNull())
     one = valid.groupBy("id").agg(F.min(F.struct("label", "vector")).alias("v")).select("id", "v.vector", F.xxhash64("v.label").alias("label"))
     one = stored(one, "vectors")
-    planes, tables = plan(one.count(), cosine, missed)
-    schema = f"id bigint, vector {one.schema['vector'].dataType.simpleString()}, label bigint, buckets array<bigint>"
-    met = one.mapInArrow(partial(hashed, planes=planes, tables=tables), schema).select(
-        "id", "vector", "label", F.posexplode("buckets").alias("table", "bucket")).withColumn(
+    copies = stored(equal_vectors(one), "equal-vectors")
+    different = one.join(copies, "id", "left").filter("first IS NULL OR id = first").select("id", "vector", "label", F.coalesce("copies", F.lit(1)).alias("copies"))
+    planes, tables = plan(one.count() - copies.filter("id <> first").count(), cosine, missed)
+    schema = f"id bigint, vector {one.schema['vector'].dataType.simpleString()}, label bigint, copies bigint, buckets array<bigint>"
+    met = different.mapInArrow(partial(hashed, planes=planes, tables=tables), schema).select(
+        "id", "vector", "label", "copies", F.posexplode("buckets").alias("table", "bucket")).withColumn(
         "key", F.xxhash64("table", "bucket", "label", F.size("vector")))
 
     # Buckets over BLOCK rows are cut into blocks, and each pair of blocks is a unit.
@@ -124,13 +137,15 @@ def similar_vectors(embeddings: DataFrame, id_column: str = "vec_id", vector_col
     cut = met.join(large, "key", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     cut = cut.withColumn("own", F.pmod(F.xxhash64("id"), "blocks")).withColumn("mate", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     units = cut.select(
-        F.xxhash64("key", F.least("own", "mate"), F.greatest("own", "mate")).alias("unit"), "id", "vector", "table",
+        F.xxhash64("key", F.least("own", "mate"), F.greatest("own", "mate")).alias("unit"), "id", "vector", "copies", "table",
         F.col("own").alias("other"), (F.col("own") != F.col("mate")).alias("across"))
     near = units.repartition("unit").sortWithinPartitions("unit").mapInArrow(
         partial(compared, planes=planes, tables=tables, cosine=cosine), "id bigint, n bigint, root bigint")
     near = stored(near, "near")
     counts = near.groupBy("id").agg(F.sum("n").alias("n_links"))
     groups = connected_components(near, "id", "root").withColumnRenamed("node", "id")
-    out = rows.select("id").join(counts, "id", "left").join(groups, "id", "left")
-    top = F.coalesce("component", "id")
-    return out.select(F.col("id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), top.alias("component_id"), (F.col("id") == top).alias("kept"))
+    linked = stored(counts.join(groups, "id", "full").withColumnRenamed("id", "first"), "linked")
+    out = rows.select("id").join(copies, "id", "left").select("id", F.coalesce("first", "id").alias("first"), F.coalesce(F.col("copies") - 1, F.lit(0)).alias("equal"))
+    top = F.coalesce("component", "first")
+    return out.join(linked, "first", "left").select(
+        F.col("id").alias("vec_id"), (F.coalesce("n_links", F.lit(0)) + F.col("equal")).alias("n_links"), top.alias("component_id"), (F.col("id") == top).alias("kept"))

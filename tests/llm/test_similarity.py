@@ -93,6 +93,12 @@ def test_similar_vectors_equal_all_pairs(spark):
     assert similar_vectors(table.limit(0)).collect() == []
 
 
+def test_many_copies_of_one_vector(spark):
+    table = spark.range(50_000).selectExpr("id as vec_id", "if(id = 7, array(1D, 2.01D), array(1D, 2D)) as embedding", "'a' as label")
+    found = similar_vectors(table).groupBy("n_links", "component_id", "kept").count().collect()
+    assert sorted(map(tuple, found)) == [(49_999, 0, False, 49_999), (49_999, 0, True, 1)]
+
+
 def test_inner_products_equal_full_search(spark):
     rows = [(i, v) for i, v, _ in vectors()]
     whole = {i: np.floor(64 * np.array(v)).astype(int) for i, v in rows if v and None not in v and np.isfinite(v).all()}
