@@ -75,31 +75,30 @@ def votes_by_area(lines: DataFrame, level: str = "department") -> DataFrame:
 
 def votes_all_levels(lines: DataFrame) -> DataFrame:
     """Candidate votes nationally and per department, constituency, commune
-    and station in one result, with a ``level`` column.  One aggregation over
-    grouping sets; a commune row leaves constituency null because a commune
-    may span constituencies."""
+    and station in one result, with a ``level`` column.  A commune row leaves
+    constituency null because a commune may span constituencies.
+
+    Lines are totalled by station first, and the wider levels start from the
+    totals of each commune's part in a constituency, which are far fewer."""
+    stations = candidate_totals(lines, list(KEY_NAMES))
+    parts = ["round_no", "department", "constituency", "commune", *CANDIDATE]
+    communes = stations.groupBy(*parts).agg(F.sum("votes").alias("votes"))
     sets = [
         ["round_no", *CANDIDATE],
         ["round_no", "department", *CANDIDATE],
         ["round_no", "department", "constituency", *CANDIDATE],
         ["round_no", "department", "commune", *CANDIDATE],
-        ["round_no", *KEY_NAMES, *CANDIDATE],
     ]
-    cols = ["round_no", *KEY_NAMES, *CANDIDATE]
-    agg = candidate_rows(lines).groupingSets(
-        sets, *cols
-    ).agg(
-        F.coalesce(F.sum("votes"), F.lit(0)).alias("votes"),
-        *[F.grouping(c).alias(f"_g_{c}") for c in KEY_NAMES],
-    )
     level = (
-        F.when(F.col("_g_department") == 1, "national")
-        .when(F.col("_g_station") == 0, "station")
-        .when(F.col("_g_constituency") == 0, "constituency")
-        .when(F.col("_g_commune") == 0, "commune")
+        F.when(F.grouping("department") == 1, "national")
+        .when(F.grouping("constituency") == 0, "constituency")
+        .when(F.grouping("commune") == 0, "commune")
         .otherwise("department")
     )
-    return agg.select("round_no", level.alias("level"), *KEY_NAMES, *CANDIDATE, "votes")
+    wider = communes.groupingSets(sets, *parts).agg(F.sum("votes").alias("votes"), level.alias("level"))
+    columns = ["round_no", "level", *KEY_NAMES, *CANDIDATE, "votes"]
+    return wider.withColumn("station", F.lit(None).cast("string")).select(*columns).union(
+        stations.withColumn("level", F.lit("station")).select(*columns))
 
 
 def participation_rates(lines: DataFrame, level: str = "department") -> DataFrame:
