@@ -143,7 +143,10 @@ def top_inner_products(embeddings: DataFrame, id_column: str = "vec_id", vector_
     blocks = F.sequence(F.lit(0), F.lit(max(bands, 1) * cuts - 1))
     candidates = table.withColumn("block", block).withColumn("ask", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).withColumns(
         {"asks": F.lit(False), "low": F.lit(None).cast("double")})
-    asking = queries.withColumn("block", F.explode(blocks)).withColumn("ask", F.pmod(F.xxhash64("id"), F.lit(groups))).withColumn("asks", F.lit(True))
+    # A query skips the blocks whose longest vector cannot reach its floor.
+    tops = F.array(*[F.lit(float(e)) for e in [longest[0]["norm"] if longest else 0.0, *sorted(edges, reverse=True)]])
+    within = F.filter(blocks, lambda b: F.col("norm") * F.get(tops, F.floor(b / cuts).cast("int")) * (1 + 1e-6) + 1e-6 >= F.col("low"))
+    asking = queries.withColumn("block", F.explode(within)).withColumn("ask", F.pmod(F.xxhash64("id"), F.lit(groups))).withColumn("asks", F.lit(True))
     units = candidates.unionByName(asking).withColumn("unit", F.col("block") * groups + F.col("ask"))
     sorted_units = units.select("unit", "asks", "id", "vector", "norm", "low").repartition("unit").sortWithinPartitions("unit", F.desc("norm"))
     found = sorted_units.mapInArrow(partial(searched, width=width, rotation=rotation, k=k), "query_id bigint, vec_id bigint, score bigint")

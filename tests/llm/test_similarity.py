@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tally.llm.components import connected_components
+from tally.llm import inner_products
 from tally.llm.inner_products import top_inner_products
 from tally.llm.shingle_join import near_duplicates
 from tally.llm.vector_groups import similar_vectors
@@ -110,3 +111,16 @@ def test_inner_products_equal_full_search(spark):
     assert sorted(map(tuple, top_inner_products(table).collect())) == sorted(want)
     assert top_inner_products(table.limit(0)).collect() == []
     assert len(top_inner_products(table.filter("vec_id < 3")).collect()) == 2
+
+
+def test_inner_products_over_blocks_of_length(spark, monkeypatch):
+    # Small blocks and few seeds, so that queries skip blocks of short vectors.
+    for name, value in {"CANDIDATES": 40, "QUERIES": 8, "SEEDS": 30}.items():
+        monkeypatch.setattr(inner_products, name, value)
+    draw = np.random.default_rng(5)
+    x = draw.standard_normal((600, 8)) * draw.choice([0.1, 1, 1, 10, 40], (600, 1))
+    whole = np.floor(64 * x).astype(int)
+    want = [(q, k + 1, i, -s) for q in range(0, 600, 20)
+            for k, (s, i) in enumerate(sorted((-int(whole[q] @ whole[i]), i) for i in range(600) if i != q)[:20])]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, top_inner_products(table).collect())) == sorted(want)
