@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -63,10 +64,13 @@ class Place(NamedTuple):
 
 class Block(NamedTuple):
     """A run of text, its place in the tree and what its ancestors say: 1 for
-    content, -1 for boilerplate, 0 if neither."""
+    content, -1 for boilerplate, 0 if neither.  It stands in ``depth`` elements, of
+    which it shares ``shared`` with the block before it."""
 
     text: str
-    path: tuple[int, ...]
+    depth: int
+    shared: int
+    parent: int
     tag: str
     hint: int
     linked: int
@@ -117,13 +121,22 @@ def blocks(page: str) -> list[Block]:
     stack: list[tuple[str, int, Place]] = [("", 0, Place())]
     pieces: list[str] = []
     skips: dict[str, dict[int, int]] = {}
+    opened = Counter()
     linked = links = at = number = 0
+    lowest = 1
+
+    def leave(depth: int) -> None:
+        nonlocal lowest
+        opened.subtract(s[0] for s in stack[depth:])
+        del stack[depth:]
+        lowest = min(lowest, depth)
 
     def close() -> None:
-        nonlocal linked
+        nonlocal linked, lowest
         text = " ".join("".join(pieces).split())
         if text:
-            out.append(Block(text, tuple(s[1] for s in stack), stack[-1][0], 0, linked))
+            out.append(Block(text, len(stack), lowest, stack[-2][1] if len(stack) > 1 else -1, stack[-1][0], 0, linked))
+            lowest = len(stack)
             places.append(stack[-1][2])
         pieces.clear()
         linked = 0
@@ -166,13 +179,11 @@ def blocks(page: str) -> list[Block]:
         if name in VOID:
             continue
         if ending:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
-                    break
+            if opened[name] > 0:
+                leave(next(d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == name))
             continue
         while stack[-1][0] == "p" or stack[-1][0] == name and name in CLOSED_BY_NEXT:
-            stack.pop()
+            leave(len(stack) - 1)
         number += 1
         place = stack[-1][2]
         if name in APART:
@@ -182,6 +193,7 @@ def blocks(page: str) -> list[Block]:
         if name in INSIDE:
             place = place._replace(inside=True, around=len(place.boxes))
         stack.append((name, number, place))
+        opened[name] += 1
 
 
 def traits(row: list[Block]) -> np.ndarray:
@@ -249,13 +261,10 @@ def smoothness(row: list[Block]) -> list[tuple[int, int, float]]:
     edges, last = [], {}
     for i, block in enumerate(row):
         if i:
-            other = row[i - 1].path
-            shared = next((k for k, (a, b) in enumerate(zip(other, block.path)) if a != b), min(len(other), len(block.path)))
-            edges.append((i - 1, i, NEAR / (1 + len(other) + len(block.path) - 2 * shared)))
-        parent = block.path[:-1]
-        if last.get(parent, i - 1) != i - 1:
-            edges.append((last[parent], i, NEAR / 3))
-        last[parent] = i
+            edges.append((i - 1, i, NEAR / (1 + row[i - 1].depth + block.depth - 2 * block.shared)))
+        if last.get(block.parent, i - 1) != i - 1:
+            edges.append((last[block.parent], i, NEAR / 3))
+        last[block.parent] = i
     return edges
 
 

@@ -4,6 +4,7 @@ All texts and labels here are made up for the tests."""
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -270,3 +271,13 @@ def test_shards_are_even_where_a_large_group_is_cut(spark, copies):
     texts = spark.range(20_000).selectExpr("id doc_id", f"if(id < {copies}, repeat('same ', 20), concat(repeat('own ', 23), 10000000 + id)) text")
     sizes = [r["bytes"] for r in balanced_shards(texts, shards=5).groupBy("shard").agg({"size": "sum"}).withColumnRenamed("sum(size)", "bytes").collect()]
     assert len(sizes) == 5 and max(sizes) < 1.05 * min(sizes)
+
+
+def test_pages_of_unclosed_elements_take_linear_room():
+    page = "".join(f"<div>word {i}</section>" for i in range(100_000))
+    tracemalloc.start()
+    row = blocks(page)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(row) == 100_000 and row[-1].depth == 100_001 and row[-1].shared == 100_000
+    assert peak < 200 << 20
