@@ -25,29 +25,23 @@ from tally.plans.election import election_lines
 log = logging.getLogger(__name__)
 
 
-def single_line_stations(lines: DataFrame) -> DataFrame:
-    """Lines of stations that have exactly one distinct line in their round."""
-    counts = lines.groupBy("round_no", *KEY_NAMES).agg(F.count(F.lit(1)).alias("_n"))
-    return lines.join(counts.filter(F.col("_n") == 1).drop("_n"), ["round_no", *KEY_NAMES], "left_semi")
-
-
-def _slot_votes(prefix: str, slots: int) -> list:
-    return [F.col("slots")[i]["votes"].alias(f"{prefix}{i + 1}") for i in range(slots)]
-
-
 def paired_stations(lines: DataFrame) -> DataFrame:
     """One row per station with one line in each round: both rounds' counts
-    and slot votes side by side (``a*`` round 1, ``b*`` round 2)."""
-    single = single_line_stations(lines)
-    r1 = single.filter(F.col("round_no") == 1).select(
-        *KEY_NAMES, *[F.col(c).alias(f"a_{c}") for c in ("registered", "abstentions", "blank", "spoiled", "expressed")],
-        *_slot_votes("a_v", LAYOUTS[1].groups),
-    )
-    r2 = single.filter(F.col("round_no") == 2).select(
-        *KEY_NAMES, *[F.col(c).alias(f"b_{c}") for c in ("registered", "abstentions", "blank", "spoiled", "expressed")],
-        *_slot_votes("b_v", LAYOUTS[2].groups),
-    )
-    return r1.join(r2, list(KEY_NAMES))
+    and slot votes side by side (``a*`` round 1, ``b*`` round 2).
+
+    One grouping by station finds and pairs the lines, so no table of stations
+    is gathered for a join."""
+    values, lone = [], F.lit(True)
+    for round_no, side in ((1, "a"), (2, "b")):
+        mine = F.col("round_no") == round_no
+        fields = {c: F.col(c) for c in ("registered", "abstentions", "blank", "spoiled", "expressed")}
+        fields |= {f"v{i + 1}": F.get("slots", F.lit(i))["votes"] for i in range(LAYOUTS[round_no].groups)}
+        # Of a single line, the largest value is the value.
+        values += [F.max(F.when(mine, c)).alias(f"{side}_{name}") for name, c in fields.items()]
+        values.append(F.count_if(mine).alias(f"_{side}_lines"))
+        lone = lone & (F.col(f"_{side}_lines") == 1)
+    stations = lines.dropna(subset=list(KEY_NAMES)).groupBy(*KEY_NAMES).agg(*values)
+    return stations.filter(lone).drop("_a_lines", "_b_lines")
 
 
 def slot_names(lines: DataFrame, round_no: int) -> dict[int, str]:

@@ -1,6 +1,7 @@
 from tally.layout import ROUND2
 from tally.plans.tidy import tidy
-from tally.plans.election import wide_table
+from tally.plans.election import election_lines, wide_table
+from tally.plans.models import paired_stations
 
 
 def plan_text(df):
@@ -17,3 +18,8 @@ def test_unsorted_tidy_is_one_scan_without_exchange_or_python(spark, odd_dir):
 def test_sorted_tidy_has_one_exchange(spark, odd_dir):
     plan = plan_text(tidy(wide_table(spark, odd_dir, 2), ROUND2, 2))
     assert plan.count("Exchange") <= 1
+
+
+def test_stations_are_paired_without_a_join(spark, odd_dir):
+    plan = plan_text(paired_stations(election_lines(spark, odd_dir)))
+    assert "Join" not in plan and "Broadcast" not in plan
