@@ -79,8 +79,9 @@ def decode_columns(df: DataFrame, names: Sequence[str], value: str = "value",
 def field_count(value: Column) -> Column:
     """Number of fields of a record, quoted separators not counted; null when
     the payload is not UTF-8."""
-    bare = F.regexp_replace(_as_text(value), _QUOTED_FIELD, "")
-    return F.size(F.split(bare, ",", -1))
+    text = _as_text(value)
+    bare = F.when(F.contains(text, F.lit('"')), F.regexp_replace(text, _QUOTED_FIELD, "")).otherwise(text)
+    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","), F.lit(""))) + 1
 
 
 def header_text(headers: Column, key: str) -> Column:

@@ -23,7 +23,7 @@ def value_type(value: Column) -> Column:
     """The place in :data:`TYPES` of the narrowest type that holds ``value``.  A
     code such as ``01`` is text, and so is a whole number beyond 64 bits."""
     whole = value.rlike(WHOLE) & value.try_cast("bigint").isNotNull()
-    return F.when(whole, 0).when(value.rlike(DECIMAL), 1).otherwise(2)
+    return F.when(whole, 0).when(F.contains(value, F.lit(".")) & value.rlike(DECIMAL), 1).otherwise(2)
 
 
 def infer_record_schema(records: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def typed_records(records: DataFrame, fields: DataFrame, topic: str) -> DataFram
     """The records of ``topic`` as a table with the names and types that
     ``fields`` gives, in order of position."""
     columns = fields.filter(F.col("topic") == topic).orderBy("position").collect()
-    readable = records.filter((F.col("topic") == topic) & field_count(F.col("value")).isNotNull())
+    readable = records.filter((F.col("topic") == topic) & F.is_valid_utf8(F.col("value").cast("string")))
     decoded = decode_columns(readable, [c["name"] for c in columns], keep=[])
     return decoded.select(*[F.col(c["name"]).cast(c["type"]) for c in columns])
 

@@ -2,6 +2,7 @@ from tally.layout import ROUND2
 from tally.plans.tidy import tidy
 from tally.plans.election import election_lines, wide_table
 from tally.plans.models import paired_stations
+from tally.plans.record_schema import typed_records
 
 
 def plan_text(df):
@@ -23,3 +24,9 @@ def test_sorted_tidy_has_one_exchange(spark, odd_dir):
 def test_stations_are_paired_without_a_join(spark, odd_dir):
     plan = plan_text(paired_stations(election_lines(spark, odd_dir)))
     assert "Join" not in plan and "Broadcast" not in plan
+
+
+def test_typed_records_are_not_searched_for_their_width(spark):
+    records = spark.createDataFrame([("t", b"1,2")], "topic string, value binary")
+    fields = spark.createDataFrame([("t", 0, "_c0", "bigint"), ("t", 1, "_c1", "bigint")], "topic string, position int, name string, type string")
+    assert "regexp" not in plan_text(typed_records(records, fields, "t"))
