@@ -21,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.llm.known_words import KnownWords
+
 SPACE = "▁"
-CACHED_WORDS = 1_500_000
-INDEXED = 1 << 20
+INDEXED = 1 << 17
 NONE = np.int64(1 << 40)
 
 
@@ -112,7 +113,7 @@ class PieceIndex:
         self.letters = np.zeros((len(self.sizes), self.longest), dtype=np.uint16)
         for i, p in enumerate(vocabulary.pieces):
             self.letters[i, : len(p)] = self.codes[[ord(c) for c in p]]
-        self.known: dict[str, bytes] = {}
+        self.known = KnownWords()
 
     @classmethod
     def shared(cls, vocabulary: tuple) -> PieceIndex:
@@ -235,7 +236,7 @@ class PieceIndex:
         return [stream[i:j] for i, j in zip(a, b)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text; those of words seen before are kept."""
+        """The ids of each text; those of words are kept as long as there is room."""
         rows = []
         for text in texts:
             words = text.replace(SPACE, " ").split(" ") if text else []
@@ -250,15 +251,14 @@ class PieceIndex:
                 rows.append([*kept, marks + words[-1]])
             else:
                 rows.append([SPACE + w for w in words])
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new, size, begin = sorted(w for w in set().union(*rows) if w not in self.known), 0, 0
+        new, size, begin = sorted(self.known.missing(set().union(*rows))), 0, 0
         for i, w in enumerate(new):
             size += len(w) + 1
             if size >= INDEXED or i == len(new) - 1:
-                self.known.update(zip(new[begin : i + 1], self.encode_words(new[begin : i + 1])))
+                self.known.add(new[begin : i + 1], self.encode_words(new[begin : i + 1]))
                 size, begin = 0, i + 1
-        return [b"".join([self.known[w] for w in r]) for r in rows]
+        known = self.known.newer
+        return [b"".join([known[w] for w in r]) for r in rows]
 
 
 def tokenized(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.RecordBatch]:
