@@ -23,7 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 1_500_000
+from tally.llm.known_words import KnownWords
+
 # Settings of tokenizers that lower the case and encode each run of letters.
 LOWER_CASE = {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]}
 LETTER_RUNS = {"type": "Sequence", "pretokenizers": [
@@ -40,15 +41,15 @@ class WordTokens:
     """Token ids of texts as little-endian unsigned 32-bit numbers.
 
     For tokenizers that never join text across white space: each word is
-    encoded once and kept, up to a bounded number of words.  One instance serves
-    all tasks of a worker process, one after another."""
+    encoded once and kept as long as there is room.  One instance serves all
+    tasks of a worker process, one after another."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.definition = definition
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        self.known = KnownWords()
         self.numbers = [struct.pack("<I", i) for i in range(self.tokenizer.get_vocab_size())]
         parts = json.loads(definition)
         self.by_letters = parts["normalizer"] == LOWER_CASE and parts["pre_tokenizer"] == LETTER_RUNS
@@ -70,17 +71,17 @@ class WordTokens:
             # Runs of letters go straight to the model, marks after them once.
             split = [(w, PLAIN.fullmatch(w)) for w in words]
             rest = [w for w, m in split if not m]
-            marks = list({m[2] for _, m in split if m and m[2] and m[2] not in self.known})
-            self.known.update(zip(marks, self.encode(marks)))
-            model, numbers = self.tokenizer.model, self.numbers
+            marks = list({m[2] for _, m in split if m and m[2]})
+            after = dict(zip(marks, self.encode(marks)), **{"": b""})
+            model, numbers, plain = self.tokenizer.model, self.numbers, []
             for w, m in split:
                 if m:
                     letters = m[1].lower()
                     if not letters.isascii():
                         letters = letters.encode().decode("latin-1").translate(self.byte_letters)
-                    ids = b"".join([numbers[x.id] for x in model.tokenize(letters)])
-                    self.known[w] = ids + self.known[m[2]] if m[2] else ids
-        self.known.update(zip(rest, self.encode(rest)))
+                    plain.append(b"".join([*[numbers[x.id] for x in model.tokenize(letters)], after[m[2]]]))
+            self.known.add([w for w, m in split if m], plain)
+        self.known.add(rest, self.encode(rest))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         out: list[bytes] = []
@@ -92,10 +93,8 @@ class WordTokens:
     def __call__(self, texts: list[str]) -> list[bytes]:
         odd = {i for i, t in enumerate(texts) if any(c in t for c in SPLIT_ONLY)}
         words = [[] if i in odd else t.split() for i, t in enumerate(texts)]
-        known = self.known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        self.learn(list(set().union(*words).difference(known)))
+        self.learn(list(self.known.missing(set().union(*words))))
+        known = self.known.newer
         return [self.encode([t])[0] if i in odd else b"".join(map(known.__getitem__, w)) for i, (t, w) in enumerate(zip(texts, words))]
 
 

@@ -20,7 +20,7 @@ def test_kept_words_stay_within_their_room_and_frequent_ones_stay():
         assert sum(getsizeof(w) + getsizeof(e) for w, e in kept) < 102_000
 
 
-@pytest.mark.parametrize("kind", ["pieces"])
+@pytest.mark.parametrize("kind", ["words", "pieces"])
 def test_texts_are_encoded_alike_when_words_are_forgotten(kind):
     folder = os.environ["TOKENIZER_DIR"]
     if kind == "words":
