@@ -9,7 +9,6 @@ use moves to the newer one, so frequent words stay.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from sys import getsizeof
 
 ROOM = 96 << 20
 # A dictionary's own bytes for each entry, about.
@@ -28,7 +27,7 @@ class KnownWords:
         if self.used > self.room // 2:
             self.older, self.newer, self.used = self.newer, {}, 0
         words = words.difference(self.newer)
-        again = words.intersection(self.older)
+        again = self.older.keys() & words
         self.add(again, [self.older.pop(w) for w in again])
         return words - again
 
@@ -36,4 +35,4 @@ class KnownWords:
         """Keep the words with what they are encoded to."""
         words = list(words)
         self.newer.update(zip(words, encoded))
-        self.used += sum(map(getsizeof, words)) + sum(map(getsizeof, encoded)) + ENTRY * len(words)
+        self.used += sum(map(str.__sizeof__, words)) + sum(map(bytes.__sizeof__, encoded)) + ENTRY * len(words)

@@ -15,6 +15,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from string import punctuation
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +31,7 @@ LOWER_CASE = {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Rep
 LETTER_RUNS = {"type": "Sequence", "pretokenizers": [
     {"type": "Split", "pattern": {"Regex": "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
-PLAIN = re.compile(r"([a-zA-ZÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+LATIN = re.compile("[a-zA-ZÀ-ÖØ-öø-ÿ]+")
 # White space to str.split but not to the tokenizer's \\s.
 SPLIT_ONLY = "\x1c\x1d\x1e\x1f"
 COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
@@ -68,21 +69,29 @@ class WordTokens:
         """Encode words and keep them."""
         rest = words
         if self.by_letters:
-            # Runs of letters go straight to the model, marks after them once.
-            split = [(w, PLAIN.fullmatch(w)) for w in words]
-            rest = [w for w, m in split if not m]
-            marks = list({m[2] for _, m in split if m and m[2]})
-            after = dict(zip(marks, self.encode(marks)), **{"": b""})
-            model, numbers, plain = self.tokenizer.model, self.numbers, []
-            for w, m in split:
-                if m:
-                    letters = m[1].lower()
-                    if not letters.isascii():
-                        letters = letters.encode().decode("latin-1").translate(self.byte_letters)
-                    plain.append(b"".join([*[numbers[x.id] for x in model.tokenize(letters)], after[m[2]]]))
-            self.known.add([w for w, m in split if m], plain)
+            # A run of letters goes straight to the model, once for all its cases;
+            # marks after it are encoded once.
+            rest, plain, runs, marks = [], [], [], []
+            for w in words:
+                letters = w.rstrip(punctuation)
+                if letters.isalpha() and (letters.isascii() or LATIN.fullmatch(letters)):
+                    plain.append(w)
+                    runs.append(letters.lower())
+                    marks.append(w[len(letters) :])
+                else:
+                    rest.append(w)
+            ids = {r: self.known.newer.get(r) or self.letter_run(r) for r in set(runs)}
+            kinds = list(set(marks))
+            after = dict(zip(kinds, self.encode(kinds)))
+            self.known.add(plain, [ids[r] + after[m] if m else ids[r] for r, m in zip(runs, marks)])
         self.known.add(rest, self.encode(rest))
 
+    def letter_run(self, letters: str) -> bytes:
+        """The ids of lower-case letters, by the model alone."""
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(self.byte_letters)
+        return b"".join([self.numbers[x.id] for x in self.tokenizer.model.tokenize(letters)])
+
     def encode(self, texts: list[str]) -> list[bytes]:
         out: list[bytes] = []
         for at in range(0, len(texts), 4096):
@@ -166,16 +175,19 @@ class Packer:
         """Build sequences until at most ``leave`` examples wait."""
         pieces = self.waiting
         need = np.array([p.vector() for p in pieces], dtype=np.float64).reshape(-1, 3)
-        free = np.ones(len(pieces), dtype=bool)
-        while free.sum() > leave:
+        size, segments, losing = need.T
+        free, waiting = np.ones(len(pieces), dtype=bool), len(pieces)
+        while waiting > leave:
             left, chosen = self.limits.copy(), []
-            while left.min() > 0 and free.any():
-                fits = free & (need <= left).all(axis=1)
-                if fits.any():
-                    at = int(np.argmax(np.where(fits, need @ (left / self.limits**2), -1.0)))
+            while left.min() > 0 and waiting:
+                fits = free & (size <= left[0]) & (segments <= left[1]) & (losing <= left[2])
+                score = np.where(fits, need @ (left / self.limits**2), -1.0)
+                at = int(score.argmax())
+                if fits[at]:
                     chosen.append(pieces[at])
                     left -= need[at]
                     free[at] = False
+                    waiting -= 1
                 else:  # nothing fits whole: cut the largest
                     at = int(np.argmax(np.where(free, need[:, 0], -1.0)))
                     here, pieces[at] = pieces[at].cut(int(min(left[0], left[2])))

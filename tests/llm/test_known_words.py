@@ -35,3 +35,13 @@ def test_texts_are_encoded_alike_when_words_are_forgotten(kind):
     encoder.known = KnownWords(room=2000)
     assert [encode([t])[0] for t in texts] == whole
     assert len(encoder.known.newer) + len(encoder.known.older) < 30
+
+
+def test_all_cases_of_a_word_are_encoded_once(monkeypatch):
+    with open(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", encoding="utf-8") as f:
+        encoder = WordTokens(f.read())
+    asked, run = [], encoder.letter_run
+    monkeypatch.setattr(encoder, "letter_run", lambda letters: asked.append(letters) or run(letters))
+    texts = ["River river, RIVER! Été été."]
+    assert encoder(texts) == encoder.encode(texts)
+    assert sorted(asked) == ["river", "été"]
