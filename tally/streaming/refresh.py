@@ -73,24 +73,24 @@ def refresh_rounds(
     lines = watch_delivered(spark, folder, widest, 1).select(source_file().alias("source_file"), "*")
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            name = batch.select("source_file").first()
-            if name is None:
-                return
-            known = files.filter(F.col("source_file") == name[0]).first()
-            if known is None:
-                raise ValueError(f"not in the delivery log: {name[0]}")
-            done = ledger(spark, store)
-            if done.filter(F.col("delivery_id") == known["delivery_id"]).isEmpty():
-                store_file(batch.drop("source_file"), batch_id, known["delivery_id"], known["round_no"], done)
-        finally:
-            batch.unpersist()
+        name = batch.select("source_file").first()
+        if name is None:
+            return
+        known = files.filter(F.col("source_file") == name[0]).first()
+        if known is None:
+            raise ValueError(f"not in the delivery log: {name[0]}")
+        done = ledger(spark, store)
+        if done.filter(F.col("delivery_id") == known["delivery_id"]).isEmpty():
+            store_file(batch.drop("source_file"), batch_id, known["delivery_id"], known["round_no"], done)
 
     def store_file(wide: DataFrame, batch_id: int, delivery: int, round_no: int, done: DataFrame) -> None:
         layout = layouts[round_no]
-        wide = wide.select(*[quote(c) for c in wide.columns[: layout.width]])
-        wide.select(F.array(*[quote(c) for c in wide.columns]).alias("fields")).write.mode("overwrite").parquet(f"{store}/raw/delivery_id={delivery}")
+        names = wide.columns[: layout.width]
+        kept = f"{store}/raw/delivery_id={delivery}"
+        wide.select(F.array(*[quote(c) for c in names]).alias("fields")).write.mode("overwrite").parquet(kept)
+        # The delivered text is parsed once; all else starts from the kept lines.
+        raw = spark.read.parquet(kept)
+        wide = raw.select(*[F.col("fields")[i].alias(c) for i, c in enumerate(names)])
         place = f"{store}/long/delivery_id={delivery}"
         long_rows(keyed_lines(wide), layout, round_no).drop("round_no").write.mode("overwrite").parquet(place)
         long = spark.read.parquet(place).withColumn("round_no", F.lit(round_no))
@@ -99,9 +99,10 @@ def refresh_rounds(
             publish(messages, options=topic_options)
         else:
             messages.select("topic", "value").write.mode("overwrite").format(topic_format).options(**(topic_options or {})).save(f"{topic_store}/delivery_id={delivery}")
-        count, kept = wide.count(), keyed_lines(wide).count()
+        # Every line with all its codes has one long row for each slot.
+        count, rows = raw.count(), long.count()
         before = done.filter(F.col("round_no") == round_no).agg(F.max_by("long_rows", "batch_id")).first()[0] or 0
-        row = (batch_id, delivery, round_no, count, count - kept, long.count(), before)
+        row = (batch_id, delivery, round_no, count, count - rows // layout.groups, rows, before)
         spark.createDataFrame([row], LEDGER).coalesce(1).write.mode("overwrite").parquet(f"{store}/ledger/of={delivery}")
 
     return lines.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint).trigger(**timing(every)).start()

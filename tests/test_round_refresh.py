@@ -3,9 +3,11 @@
 import os
 
 from tally.layout import LAYOUTS, LONG_COLUMNS, ROUND2
+from tally.operators.lines import keyed_lines
 from tally.plans.polls import poll_coverage
 from tally.plans.tidy import tidy_file
 from tally.sources.topics import read_topic_stream
+from tally.streaming import refresh
 from tally.streaming.progress import poll_progress, progress
 from tally.streaming.refresh import in_force, ledger, refresh_rounds, refreshed_long
 from tests.test_quality_polls import deliveries, records, wide_row
@@ -52,6 +54,17 @@ def test_each_file_replaces_its_round_once(spark, scratch):
     assert raw == {r: LAYOUTS[r].width for r in (1, 2)}
 
 
+def test_long_rows_start_from_the_kept_lines(spark, scratch, monkeypatch):
+    inbox, store, topics, ckpt = (os.path.join(scratch, n) for n in ("inbox", "store", "topics", "ckpt"))
+    log = spark.createDataFrame([(7, 2, "r2.csv")], "delivery_id long, round_no int, file_name string")
+    read = []
+    monkeypatch.setattr(refresh, "keyed_lines", lambda wide: read.extend(wide.inputFiles()) or keyed_lines(wide))
+    write_latin1(inbox, [HEADER, LINE_01, LINE_2A], name="r2.csv")
+    refresh_rounds(spark, inbox, log, store, topics, ckpt).awaitTermination()
+    assert read and all("/raw/delivery_id=7/" in f for f in read)
+    assert [tuple(r)[1:] for r in ledger(spark, store).collect()] == [(7, 2, 2, 0, 4, 0)]
+
+
 def test_progress_counts_every_station_once(spark, scratch):
     log, table, ckpt = (os.path.join(scratch, n) for n in ("log", "progress", "ckpt"))
     parts = [
